@@ -111,3 +111,19 @@ CLASS_DISTRIBUTION_SQL = f"""
 SELECT classificacao_peso, categoria_quantidade, count(*) AS holdings,
        CAST(sum(quantidade_registros) AS BIGINT) AS source_rows
 FROM ({HOLDINGS_SUMMARY_SQL}) GROUP BY 1, 2"""
+
+
+def refine_latest_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Refine only each filing day's latest ingest run, as day reruns leave the raw zone."""
+    from pregao.operators.audits import latest_run_per_day
+
+    rows = latest_run_per_day(load_table(spark, tables_dir, "snapshot_rows"))
+    return summarize_holdings(rows, as_of=EXAMPLE_AS_OF)
+
+
+LATEST_RUNS_SUMMARY_SQL = holdings_summary_sql(
+    """(SELECT s.* FROM snapshot_rows s
+  JOIN (SELECT data_particao, max(data_processamento) AS m FROM snapshot_rows GROUP BY 1) l
+  ON s.data_particao = l.data_particao AND s.data_processamento = l.m)""",
+    _HOLDING_KEYS, weight_sql("part"), quantity_sql("theoricalQty"), "segment", EXAMPLE_AS_OF, "cod",
+)
