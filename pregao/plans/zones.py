@@ -20,9 +20,13 @@ from pregao.sources import refined as refined_zone
 from pregao.sources.refined import read_refined, register_refined, write_refined
 from pregao.operators.summary import summarize_holdings
 from pregao.session import load_table, scratch_path
+from pregao.plans import sql_text as _sql
 
 SECOND_AS_OF = "2025-03-17 12:00:00"
 STAMP_AS_OF = "2025-03-16 23:59:59.900000"
+# Daily runs carried by one Spark job during a backfill: each day is still its
+# own dated run, but a month of them shares one scan, shuffle and commit.
+BACKFILL_DAYS_PER_JOB = 31
 
 
 def _table_name(label: str) -> str:
@@ -118,7 +122,12 @@ def backfill_refine_days(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = scratch_path(spark, "backfill")
     write_raw(load_table(spark, tables_dir, "snapshot_rows"), f"{root}/raw")
     publish.backfill_days(
-        spark, f"{root}/raw", f"{root}/refined", f"{root}/progress", table=_table_name("refined_backfill")
+        spark,
+        f"{root}/raw",
+        f"{root}/refined",
+        f"{root}/progress",
+        table=_table_name("refined_backfill"),
+        days_per_job=BACKFILL_DAYS_PER_JOB,
     )
     return read_refined(spark, f"{root}/refined")
 
@@ -144,3 +153,24 @@ PUBLISHED_INVENTORY_SQL = f"""SELECT partition_date,
   CAST(count(DISTINCT partition_acao) + max(CASE WHEN partition_acao IS NULL THEN 1 ELSE 0 END) AS BIGINT) AS tickers,
   count(*) AS holdings, CAST(sum(quantidade_registros) AS BIGINT) AS source_rows
 FROM ({PUBLISHED_TWICE_SQL}) GROUP BY partition_date"""
+
+BACKFILLED_DAYS_SQL = """
+WITH g AS (
+  SELECT data_particao, cod, asset AS nome_empresa, type AS tipo_acao,
+    sum(w) AS peso_total_carteira, avg(w) AS peso_medio_carteira, count(*) AS quantidade_registros,
+    max(w) AS participacao_maxima, min(w) AS participacao_minima, sum(q) AS quantidade_teorica_total,
+    avg(q) AS quantidade_teorica_media, min(segment) AS segmento
+  FROM (SELECT *, {w} AS w, {q} AS q FROM snapshot_rows) GROUP BY data_particao, cod, asset, type
+)
+SELECT cod, nome_empresa, tipo_acao, peso_total_carteira, peso_medio_carteira, quantidade_registros,
+  participacao_maxima, participacao_minima, quantidade_teorica_total, quantidade_teorica_media, segmento,
+  {cal},
+  {wc} AS classificacao_peso, {qc} AS categoria_quantidade,
+  CAST(data_particao AS DATE) AS partition_date, cod AS partition_acao
+FROM g""".format(
+    w=_sql.weight_sql("part"),
+    q=_sql.quantity_sql("theoricalQty"),
+    cal=_sql.calendar_sql("(CAST(data_particao AS DATE) + INTERVAL 21 HOUR)"),
+    wc=_sql.weight_class_sql("peso_total_carteira"),
+    qc=_sql.quantity_class_sql("quantidade_teorica_total"),
+)
