@@ -61,6 +61,7 @@ def read_raw(
     so the day is recovered from each file's own path and no other folder
     name becomes a column. Only ``*.parquet`` files are read.
     """
+    spark.catalog.refreshByPath(path)
     schema = schema or raw_schema(spark, path, recursive, day_col)
     if not recursive:
         return spark.read.schema(schema).option("pathGlobFilter", "*.parquet").parquet(path)

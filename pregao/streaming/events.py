@@ -9,11 +9,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
 from pregao.operators import events
 
-EVENT_TABLE_SCHEMA = StructType.fromDDL("event_id bigint, received_at timestamp, body string")
+EVENT_TABLE_SCHEMA = StructType(
+    [
+        StructField("event_id", LongType()),
+        StructField("received_at", TimestampType()),
+        StructField("body", StringType()),
+    ]
+)
 
 
 def _start(out: DataFrame, sink_path: str, checkpoint: str, processing_time: str | None) -> StreamingQuery:

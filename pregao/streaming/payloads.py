@@ -12,14 +12,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType, TimestampType
 
 from pregao.operators import payloads as pl
 from pregao.plans.ingest import payload_rows
 
 INGEST_BATCH = "ingest_batch"
-PAYLOAD_SCHEMA = StructType.fromDDL(
-    "payload_id bigint, fetched_at timestamp, index_code string, page_number int, payload string"
+PAYLOAD_SCHEMA = StructType(
+    [
+        StructField("payload_id", LongType()),
+        StructField("fetched_at", TimestampType()),
+        StructField("index_code", StringType()),
+        StructField("page_number", IntegerType()),
+        StructField("payload", StringType()),
+    ]
 )
 
 
