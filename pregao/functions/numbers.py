@@ -30,6 +30,16 @@ def _finite(c: Column) -> Column:
     return F.when(F.isnan(c) | (F.abs(c) == float("inf")), F.lit(None)).otherwise(c)
 
 
+def _plain(text: Column) -> Column:
+    """Finite double of a plain number text, else NULL.
+
+    The cast and the pattern test sit in the first condition, which always
+    runs, so code generation evaluates each of them once per row.
+    """
+    value = text.try_cast("double")
+    return F.when(text.rlike(_PLAIN_NUMBER) & (F.abs(value) < float("inf")), value)
+
+
 def parse_weight(c: Column | str, default: float | None = DEFAULT_WEIGHT) -> Column:
     """Brazilian weight text to double.
 
@@ -40,7 +50,10 @@ def parse_weight(c: Column | str, default: float | None = DEFAULT_WEIGHT) -> Col
     """
     c = _col(c)
     cleaned = F.regexp_replace(F.translate(c, ",", "."), r"[^0-9.\-]", "")
-    parsed = F.when(cleaned.rlike(_WEIGHT_TEXT), cleaned.try_cast("double"))
+    # Only digits, dots and minus signs remain, and on such text the double
+    # cast accepts exactly the decimal numbers (_WEIGHT_TEXT), so no regex
+    # check is needed here.
+    parsed = cleaned.try_cast("double")
     return F.when(c.isNull(), F.lit(default).cast("double")).otherwise(parsed)
 
 
@@ -53,9 +66,8 @@ def parse_quantity(c: Column | str, default: float | None = DEFAULT_QUANTITY) ->
     ``'3.5'`` is 35). Nothing else is stripped; NaN and infinities are NULL.
     """
     c = _col(c)
-    cleaned = F.translate(F.regexp_replace(c, r"\.", ""), ",", ".")
-    parsed = _finite(F.when(cleaned.rlike(_PLAIN_NUMBER), cleaned.try_cast("double")))
-    return F.when(c.isNull(), F.lit(default).cast("double")).otherwise(parsed)
+    cleaned = F.translate(F.replace(c, F.lit("."), F.lit("")), ",", ".")
+    return F.when(c.isNull(), F.lit(default).cast("double")).otherwise(_plain(cleaned))
 
 
 def coerce_number(c: Column | str) -> Column:
@@ -64,8 +76,7 @@ def coerce_number(c: Column | str) -> Column:
     ``'23.45'``, ``' 12 '``, ``'1e3'`` read; ``'12,34'``, ``'1.234.567'``, ``'n/d'``
     and ``'NaN'`` do not.
     """
-    c = _col(c)
-    return _finite(F.when(c.rlike(_PLAIN_NUMBER), c.try_cast("double")))
+    return _plain(_col(c))
 
 
 def _numeric(c: Column, default: float) -> Column:
