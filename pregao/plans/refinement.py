@@ -80,7 +80,7 @@ def class_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) stating each refinement's result over the same tables.
+# DuckDB statements of each refinement's result over the same tables.
 _HOLDING_KEYS = [("cod", "cod"), ("asset", "nome_empresa"), ("type", "tipo_acao")]
 _DEFAULT_NAMES = ", 'EMPRESA_PADRAO' AS nome_empresa, 'TIPO_PADRAO' AS tipo_acao"
 

@@ -146,7 +146,7 @@ def approx_heavy_tickers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return approx.heavy_tickers(_snapshot(spark, tables_dir))
 
 
-# Reference SQL (DuckDB) for the reports above.
+# DuckDB statements of the reports above.
 _W = weight_sql("part")
 _Q = quantity_sql("theoricalQty")
 _PRICES = f"""(SELECT cod, {plain_number_sql('prcAbert')} AS prcAbert, {plain_number_sql('prcFchmt')} AS prcFchmt,

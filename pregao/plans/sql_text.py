@@ -1,6 +1,6 @@
 """DuckDB renderings of the number rules, used to state what queries return.
 
-These build the reference SQL that tests run on DuckDB over the same tables,
+These build the DuckDB statements that tests run over the same tables,
 as an independent statement of each query's result.
 """
 

@@ -132,7 +132,7 @@ def backfill_refine_days(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_refined(spark, f"{root}/refined")
 
 
-# Reference SQL (DuckDB) for what readers of the zones see afterwards.
+# DuckDB statements of what readers of the zones see afterwards.
 def _summary_sql(as_of: str) -> str:
     from pregao.plans.refinement import _HOLDING_KEYS
     from pregao.plans.sql_text import holdings_summary_sql, quantity_sql, weight_sql

@@ -1,4 +1,4 @@
-"""Each job against its DuckDB reference SQL over the same small tables."""
+"""Each job against its DuckDB statement over the same small tables."""
 
 import glob
 import os
