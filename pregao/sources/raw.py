@@ -76,6 +76,23 @@ def read_raw(
     return df.withColumn(day_col, F.when(day != "", day))
 
 
+def _footer_key(spark: SparkSession, path: str) -> str:
+    """A key equal for files of one physical schema.
+
+    Local files are read with pyarrow's footer reader (no Spark job); other
+    file systems fall back to Spark's schema inference for that file.
+    """
+    local = path[len("file://") :] if path.startswith("file://") else path[len("file:") :] if path.startswith("file:") else path
+    if "://" not in local:
+        try:
+            import pyarrow.parquet as pq
+
+            return str(pq.read_schema(local).remove_metadata())
+        except (ImportError, OSError, ValueError):
+            pass
+    return spark.read.parquet(path).schema.json()
+
+
 def read_raw_widened(
     spark: SparkSession,
     path: str,
@@ -94,11 +111,13 @@ def read_raw_widened(
     folders: dict[str, list[str]] = defaultdict(list)
     for f in files:
         folders[f.rsplit("/", 1)[0]].append(f)
-    groups: dict[str, tuple[StructType, list[str]]] = {}
+    by_footer: dict[str, list[str]] = defaultdict(list)
     for folder, members in sorted(folders.items()):
+        by_footer[_footer_key(spark, members[0])].extend(members)
+    groups: dict[str, tuple[StructType, list[str]]] = {}
+    for members in by_footer.values():
         file_schema = spark.read.parquet(members[0]).schema
-        key = file_schema.json()
-        groups.setdefault(key, (file_schema, []))[1].extend(members)
+        groups.setdefault(file_schema.json(), (file_schema, []))[1].extend(members)
     out: DataFrame | None = None
     for file_schema, members in groups.values():
         part = (
