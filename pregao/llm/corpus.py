@@ -41,6 +41,14 @@ def held_out(fold: int) -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == fold, F.lit(False))
 
 
+def bitmap(hashes: DataFrame, size: int) -> bytes:
+    """A bit for the last bits of each ``hash``: ``size`` bits, a power of two, whatever the number of hashes."""
+    place = F.col("hash").bitwiseAND(size - 1) + 1
+    parts = hashes.groupBy(F.bitmap_bucket_number(place).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
+    found, width = {r["part"]: bytes(r["bits"]) for r in parts.collect()}, 4096
+    return b"".join(found.get(k + 1, bytes(width)) for k in range(size // 8 // width))
+
+
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """UTF-8 bytes of all texts in one array, and the offsets where each begins and ends."""
     texts = texts.cast(pa.large_binary())

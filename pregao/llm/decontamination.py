@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pregao.llm.corpus import documents, identified, slices
+from pregao.llm.corpus import bitmap, documents, identified, slices
 from pregao.session import load_table
 
 #: Template words in a window, the fewest a shorter question may have, and how many must be no placeholders.
@@ -112,14 +112,6 @@ def template_windows(docs: DataFrame, sizes: list[int] | None = None, allowed: b
     return identified(docs).mapInArrow(find, schema)
 
 
-def _bitmap(hashes: DataFrame) -> bytes:
-    """A bit for the last bits of each hash, as bytes of fixed length."""
-    place = F.col("hash").bitwiseAND(FILTER - 1) + 1
-    rows = hashes.groupBy(F.bitmap_bucket_number(place).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
-    parts, size = {r["part"]: bytes(r["bits"]) for r in rows.collect()}, 4096
-    return b"".join(parts.get(k + 1, bytes(size)) for k in range(FILTER // 8 // size))
-
-
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Documents that hold benchmark text: one row per ``doc_id``, ``tag`` and ``item_id``.
 
@@ -134,7 +126,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         "hash", F.col("i.doc_id").alias("item_id"), F.col("i.at").alias("item_at"), F.col("i.slots").alias("item_slots"), F.col("i.size").alias("size")
     ).checkpoint()
     sizes = sorted(r["size"] for r in first.select("size").distinct().collect())
-    found = template_windows(docs, sizes or [WINDOW], _bitmap(first)).drop("size").join(first.drop("size"), "hash")
+    found = template_windows(docs, sizes or [WINDOW], bitmap(first, FILTER)).drop("size").join(first.drop("size"), "hash")
     pairs = F.arrays_zip(F.col("item_slots").alias("old"), F.col("slots").alias("new"))
     runs = found.groupBy("doc_id", "tag", "item_id", (F.col("at") - F.col("item_at")).alias("shift")).agg(
         F.count_distinct("at").alias("n_windows"), F.array_distinct(F.flatten(F.collect_set(pairs))).alias("pairs")

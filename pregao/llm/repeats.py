@@ -19,12 +19,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pregao.llm.corpus import documents, slices, text_bytes
+from pregao.llm.corpus import bitmap, documents, slices, text_bytes
 
 #: Bytes of a passage that count as repeated.
 LENGTH = 200
 #: Bytes that decide whether a position is a trigger; one in 32 is.
 TRIGGER, SHARE = 12, 5
+#: Bits of the filter for ids that several rows share.
+SHARED = 1 << 18
 _STEP = 0x9E3779B97F4A7C15
 _TABLE = np.random.default_rng(11).integers(0, 1 << 64, 256, np.uint64)
 
@@ -69,7 +71,7 @@ class Parse:
         self.alone = np.r_[np.zeros(len(ranges[0]), bool), np.ones(len(single), bool)]
         self.low, self.high, self.begin, self.end = (np.r_[a, b] for a, b in zip(ranges, (single, single, single, single + length)))
         self.text = np.searchsorted(self.ends, self.low, "right") - 1
-        self.start = self.low - self.ends[self.text]
+        self.start = (self.low - self.ends[self.text]).astype(np.int32)
 
     def name(self, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
         """A 64-bit name of the bytes between positions."""
@@ -121,13 +123,15 @@ def _positions(p: Parse, k: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _passages(length: int):
-    """Name of every passage in ranges that are repeated in part."""
+    """Name of every passage in the listed ranges; it counts twice if the whole range occurs again."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text", 1_000_000):
             p = Parse(batch.column("text"), length)
-            at, text = _positions(p, np.flatnonzero(p.listed(batch.column("mixed"))))
-            yield _rows(batch, text, start=at - p.ends[text], name=p.name(at, at + length))
+            for column, copies in (("alone", 1), ("copied", 2)):
+                at, text = _positions(p, np.flatnonzero(p.listed(batch.column(column))))
+                start = (at - p.ends[text]).astype(np.int32)
+                yield _rows(batch, text, start=start, name=p.name(at, at + length), copies=np.full(len(at), copies, np.int32))
 
     return run
 
@@ -161,10 +165,24 @@ def _removal(length: int):
 def _unrepeated(names: DataFrame, as_name: str) -> DataFrame:
     """For each text the starts whose name occurs nowhere else. Counts are added up before the shuffle."""
     where = [F.max(c).alias(c) for c in ("id", "tag", "start")]
-    once = names.groupBy("name").agg(F.count("*").alias("n"), *where).filter("n = 1")
+    once = names.groupBy("name").agg(F.sum("copies").alias("n"), *where).filter("n = 1")
     return once.groupBy("id", "tag").agg(F.collect_list("start").alias(as_name))
 
 
+def _told_apart(docs: DataFrame) -> DataFrame:
+    """``id``, ``tag``, ``doc_id`` and ``text``, where ``tag`` is zero unless several rows may share the id.
+
+    Names carry id and tag through every shuffle, and zeros compress well.
+    """
+    rows = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(-1)).alias("id"), "doc_id", "text")
+    shared = bitmap(rows.groupBy("id").count().filter("count > 1").select(F.xxhash64("id").alias("hash")), SHARED)
+    place = F.xxhash64("id").bitwiseAND(SHARED - 1)
+    byte = F.substring(F.lit(shared), (F.floor(place / 8) + 1).cast("int"), F.lit(1))
+    marked = F.getbit(F.conv(F.hex(byte), 16, 10).cast("int"), place.bitwiseAND(7).cast("int")) == 1
+    tag = F.when(marked, F.hash("doc_id", "text")).otherwise(0) if any(shared) else F.lit(0)
+    return rows.select("id", tag.alias("tag"), "doc_id", F.coalesce("text", F.lit("")).alias("text"))
+
+
 def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """Remove every byte covered by a passage of ``length`` bytes that also starts elsewhere.
 
@@ -172,16 +190,18 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     removed runs) and ``kept``, the remaining bytes. Passages never cross
     documents; null texts are empty. Repeated rows repeat each other.
     """
-    key = F.coalesce(F.col("doc_id").cast("long"), F.lit(-1)).alias("id")
-    texts = docs.select(key, F.hash("doc_id", "text").alias("tag"), "doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    names = texts.mapInArrow(_shared(length), "id long, tag int, start long, name long")
-    once = _unrepeated(names, "once")
-    known = texts.join(once, ["id", "tag"], "left")
-    phrases = known.mapInArrow(_phrases(length), "id long, tag int, start long, name long, whole long")
-    # where all repeats of the shared part lie in equal phrases, whole ranges are repeated
-    differing = phrases.groupBy("name").agg(F.min("whole").alias("a"), F.max("whole").alias("b")).filter("a <> b").select("name")
-    mixed = phrases.join(differing, "name", "left_semi").groupBy("id", "tag").agg(F.collect_set("start").alias("mixed"))
-    passages = texts.join(mixed, ["id", "tag"]).mapInArrow(_passages(length), "id long, tag int, start long, name long")
+    texts = _told_apart(docs)
+    names = texts.mapInArrow(_shared(length), "id long, tag int, start int, name long").withColumn("copies", F.lit(1))
+    known = texts.join(_unrepeated(names, "once"), ["id", "tag"], "left")
+    phrases = known.mapInArrow(_phrases(length), "id long, tag int, start int, name long, whole long")
+    # equal ranges need one spokesman, and none if all ranges with this shared part are equal
+    classes = phrases.groupBy("name", "whole").agg(F.max(F.struct("id", "tag", "start")).alias("at"), (F.count("*") > 1).alias("again"))
+    differing = classes.groupBy("name").agg(F.count("*").alias("n")).filter("n > 1").select("name")
+    spoken = classes.join(differing, "name", "left_semi").select("at.*", "again")
+    mixed = spoken.groupBy("id", "tag").agg(
+        F.collect_list(F.when(~F.col("again"), F.col("start"))).alias("alone"), F.collect_list(F.when(F.col("again"), F.col("start"))).alias("copied")
+    )
+    passages = texts.join(mixed, ["id", "tag"]).mapInArrow(_passages(length), "id long, tag int, start int, name long, copies int")
     return known.join(_unrepeated(passages, "single"), ["id", "tag"], "left").mapInArrow(
         _removal(length), "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"
     )
