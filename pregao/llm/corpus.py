@@ -9,11 +9,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pregao.session import load_table
+from pregao.session import load_table, shared_root
 
 
 def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The table of documents: one row per text, with its integer ``doc_id``."""
+    """The table of documents: one row per text, with its integer ``doc_id``.
+
+    Makes sure that the session has a folder for checkpoints.
+    """
+    shared_root(spark)
     return load_table(spark, tables_dir, "documents")
 
 

@@ -17,10 +17,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StringType
 
-from pregao.llm.corpus import documents, identified, same_document, slices
+from pregao.llm.corpus import bitmap, documents, identified, same_document, slices
 
 #: Lines of fewer words must be equal to count as repeated.
 LEAST = 10
+#: Bits of the filter for keys that several variants share; fuller filters spare less and lose nothing.
+FILTER = 1 << 25
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _BACK = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 
@@ -55,12 +57,13 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], ["doc_id", "tag", "line", "hash", "halves"])
 
 
-def _variants(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _variants(batches: Iterator[pa.RecordBatch], shared: np.ndarray | None = None) -> Iterator[pa.RecordBatch]:
     """Keys of each line's deletion neighbourhood.
 
     Variants of equal length are keyed by the place of the missing word: lines
     that share one differ in that word only. The line itself and its variants
-    are keyed by content, to meet lines one word longer or shorter.
+    are keyed by content, to meet lines one word longer or shorter. With
+    ``shared``, a bitmap, keys outside it are left out.
     """
     for batch in batches:
         found = []
@@ -74,6 +77,9 @@ def _variants(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 without = sums[:-1] + (sums[-1] - sums[1:]) * _BACK + np.uint64(len(words) - 1)
                 placed = (without ^ (without >> np.uint64(29))) * _STEP + np.arange(1, len(words) + 1, dtype=np.uint64)
             found.append((whole.view(np.int64), without.view(np.int64), placed.view(np.int64)))
+        if shared is not None:
+            here = lambda k: k[(shared[(k & FILTER - 1) >> 3] >> (k & 7).astype(np.uint8)) & 1 == 1]
+            found = [tuple(map(here, f)) for f in found]
         lists = [pa.array([f[k].tolist() for f in found], pa.list_(pa.int64())) for k in range(3)]
         yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("doc_id", "tag", "line")), *lists], ["doc_id", "tag", "line", "whole", "without", "placed"])
 
@@ -119,9 +125,17 @@ def first_lines(docs: DataFrame) -> DataFrame:
     near = first.filter(F.size("halves") > 0).join(alone, "hash", "left_anti")
     texts = _texts(docs, near).checkpoint()
     own = F.struct("doc_id", "tag", "line").alias("own")
-    made = texts.mapInArrow(_variants, "doc_id long, tag int, line int, whole array<long>, without array<long>, placed array<long>")
     keyed = lambda column, role: F.transform(column, lambda k: F.struct(F.lit(role).alias("role"), k.alias("key")))
-    variants = made.select(own, F.explode(F.concat(keyed("whole", 0), keyed("without", 1), keyed("placed", 2))).alias("v")).select("own", "v.*")
+
+    def variants(shared: np.ndarray | None = None) -> DataFrame:
+        schema = "doc_id long, tag int, line int, whole array<long>, without array<long>, placed array<long>"
+        made = texts.mapInArrow(lambda batches: _variants(batches, shared), schema)
+        keys = F.explode(F.concat(keyed("whole", 0), keyed("without", 1), keyed("placed", 2)))
+        return made.select(own, keys.alias("v")).select("own", "v.*")
+
+    # most keys occur once; a bitmap of the others spares their lines the join
+    often = variants().groupBy("key").agg(F.count("*").alias("n")).filter("n > 1").select(F.col("key").alias("hash"))
+    variants = variants(np.frombuffer(bitmap(often, FILTER), np.uint8))
     # role 0 meets role 1, role 2 meets its like
     earliest = variants.groupBy("key", "role").agg(F.min("own").alias("other")).withColumn("role", F.expr("CASE role WHEN 0 THEN 1 WHEN 1 THEN 0 ELSE 2 END"))
     pairs = variants.join(earliest, ["key", "role"]).filter("other < own").select("own", "other").distinct()
