@@ -1,8 +1,8 @@
 """Storage notifications: which landed objects are raw Parquet, and launch decisions.
 
-Bodies are parsed with a fixed schema; every record field is text so an odd
+Bodies are checked strictly and parsed with a fixed schema; every record field is text so an odd
 value type never voids the whole body. Record scans use higher-order array
-functions, so nothing leaves the JVM.
+functions.
 """
 
 from __future__ import annotations
@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pregao.functions.json_text import strict_json
+
 EVENT_SCHEMA = (
     "Records array<struct<eventName: string, eventTime: string, "
     "s3: struct<bucket: struct<name: string>, object: struct<key: string, size: string, sequencer: string>>>>"
@@ -19,7 +21,7 @@ RAW_SUFFIX = ".parquet"
 
 
 def _records(col: str) -> Column:
-    return F.from_json(F.col(col), EVENT_SCHEMA).getField("Records")
+    return F.from_json(strict_json(col), EVENT_SCHEMA).getField("Records")
 
 
 def _key(rec: Column) -> Column:
@@ -67,7 +69,7 @@ def trigger_decisions(
     met before the first match lacks its bucket name or object key; else 200.
     The first matching record decides; an empty list is 200 and not launched.
     """
-    recs = _records(col)
+    df, recs = df.select(id_col, _records(col).alias("__records")), F.col("__records")
     matches = F.transform(recs, lambda r: is_raw_object(_key(r), prefix, suffix))
     first = F.array_position(matches, True)
     scanned = F.when(first > 0, first - 1).otherwise(F.size(recs))

@@ -42,7 +42,7 @@ def ingest_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored responses ingested into a new raw zone, read back."""
     root = scratch_path(spark, "ingest-payloads")
     payloads = load_table(spark, tables_dir, "portfolio_payloads")
-    keys = pl.record_key_order(payloads)
+    keys = pl.record_key_order(payloads, key_order=pl.RECORD_KEYS)
     ingest_jobs.ingest_payloads(payloads, f"{root}/raw", f"{root}/quarantine", keys=keys)
     return read_raw(spark, f"{root}/raw").select(*keys, "data_processamento", "data_particao")
 

@@ -8,19 +8,29 @@ the filing day as ``yyyy-MM-dd`` text, never as a date.
 from __future__ import annotations
 
 from collections import defaultdict
+from collections.abc import Iterator
+from urllib.parse import unquote
 
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 DAY_COLUMN = "data_particao"
-_DAY_IN_PATH = r"data_particao=([^/]+)/[^/]*$"
+_DAY_IN_PATH = r"/data_particao=([^/]+)/"
 
 
 def write_raw(df: DataFrame, path: str, day_col: str = DAY_COLUMN) -> None:
-    """Write ``df`` as Snappy Parquet under ``<path>/<day_col>=<day>/``, replacing only those days."""
+    """Write ``df`` as Snappy Parquet under ``<path>/<day_col>=<day>/``, replacing only those days.
+
+    Rows are brought together by day first, so that a small day is one file
+    and adaptive execution splits a large one.
+    """
     (
-        df.write.mode("overwrite")
+        df.hint("rebalance", day_col)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .option("compression", "snappy")
         .partitionBy(day_col)
@@ -39,8 +49,8 @@ def _with_text_day(schema: StructType, day_col: str) -> StructType:
 
 
 def raw_schema(spark: SparkSession, path: str, recursive: bool = False, day_col: str = DAY_COLUMN) -> StructType:
-    """Schema of the raw zone as :func:`read_raw` returns it (filing day last, as text)."""
-    reader = spark.read.option("pathGlobFilter", "*.parquet")
+    """Schema of the raw zone as :func:`read_raw` returns it: the columns of all files, filing day last, as text."""
+    reader = spark.read.option("pathGlobFilter", "*.parquet").option("mergeSchema", "true")
     if recursive:
         reader = reader.option("recursiveFileLookup", "true")
     return _with_text_day(reader.parquet(path).schema, day_col)
@@ -76,21 +86,15 @@ def read_raw(
     return df.withColumn(day_col, F.when(day != "", day))
 
 
-def _footer_key(spark: SparkSession, path: str) -> str:
-    """A key equal for files of one physical schema.
-
-    Local files are read with pyarrow's footer reader (no Spark job); other
-    file systems fall back to Spark's schema inference for that file.
-    """
-    local = path[len("file://") :] if path.startswith("file://") else path[len("file:") :] if path.startswith("file:") else path
-    if "://" not in local:
-        try:
-            import pyarrow.parquet as pq
-
-            return str(pq.read_schema(local).remove_metadata())
-        except (ImportError, OSError, ValueError):
-            pass
-    return spark.read.parquet(path).schema.json()
+def _footers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The schema of each file, as text, read from its footer."""
+    for batch in batches:
+        schemas = []
+        for name in batch.column("file").to_pylist():
+            system, path = FileSystem.from_uri(name)
+            with system.open_input_file(unquote(path)) as f:
+                schemas.append(str(pq.read_schema(f).remove_metadata()))
+        yield pa.RecordBatch.from_arrays([batch.column("file"), pa.array(schemas, pa.string())], ["file", "footer"])
 
 
 def read_raw_widened(
@@ -102,18 +106,15 @@ def read_raw_widened(
     """Read a raw zone whose files disagree on column types, casting to ``types``.
 
     Parquet readers refuse to read an INT64 column as DOUBLE and schema
-    merging refuses the pair, so the day folders are grouped by the schema of
-    their files, each group is scanned with its own schema and cast, and the
-    groups are unioned by name. One footer per day folder is read on the
-    driver; the folder count is bounded by the calendar, not by the data.
+    merging refuses the pair, so the files are grouped by schema, each group
+    is scanned with its own schema and cast, and the groups are unioned by
+    name. Tasks read the footer of every file.
     """
     files = spark.read.option("pathGlobFilter", "*.parquet").parquet(path).inputFiles()
-    folders: dict[str, list[str]] = defaultdict(list)
-    for f in files:
-        folders[f.rsplit("/", 1)[0]].append(f)
     by_footer: dict[str, list[str]] = defaultdict(list)
-    for folder, members in sorted(folders.items()):
-        by_footer[_footer_key(spark, members[0])].extend(members)
+    listed = spark.createDataFrame([(f,) for f in files], "file string").mapInArrow(_footers, "file string, footer string")
+    for row in listed.collect() if files else []:
+        by_footer[row["footer"]].append(row["file"])
     groups: dict[str, tuple[StructType, list[str]]] = {}
     for members in by_footer.values():
         file_schema = spark.read.parquet(members[0]).schema

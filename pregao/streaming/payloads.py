@@ -39,7 +39,7 @@ def _ingest_batch(raw_path: str, quarantine_path: str, metrics_path: str):
             return
         batch = batch.persist()
         try:
-            keys = pl.record_key_order(batch)
+            keys = pl.record_key_order(batch, key_order=pl.RECORD_KEYS)
             tag = F.lit(batch_id).cast("bigint")
             _overwrite_batch(pl.invalid_payloads(batch).withColumn(INGEST_BATCH, tag), quarantine_path, INGEST_BATCH)
             rows = payload_rows(batch, keys).withColumn(INGEST_BATCH, tag)
