@@ -86,16 +86,43 @@ def trigger_decisions(
     )
 
 
-def landed_objects_by_day(matched: DataFrame) -> DataFrame:
-    """Per bucket and filing day named in the key: matching notifications and distinct objects.
+def filing_day(key: Column) -> Column:
+    """Date that an object key names after ``data_particao=`` (``%3D`` read as ``=``), up to the next ``/``.
+
+    NULL when that isn't a valid ``yyyy-MM-dd`` date.
+    """
+    text = F.regexp_extract(F.replace(key, F.lit("%3D"), F.lit("=")), r"data_particao=([^/]*)", 1)
+    return F.when(text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(text, "yyyy-MM-dd"))
+
+
+def landing_reconciliation(matched: DataFrame, rows: DataFrame) -> DataFrame:
+    """Per day: objects announced by notifications, raw rows filed, and whether one lacks the other.
 
-    The day is the text after ``data_particao=`` (``%3D`` read as ``=``) up to
-    the next ``/``, when it is a valid ``yyyy-MM-dd`` date.
+    ``status`` is ``no_rows`` for a day that was only announced (a lost file),
+    ``not_notified`` for one that only has rows, else ``complete``. Rows
+    without a day form a row of their own.
     """
-    text = F.regexp_extract(F.replace(F.col("object_key"), F.lit("%3D"), F.lit("=")), r"data_particao=([^/]*)", 1)
-    day = F.when(text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(text, "yyyy-MM-dd"))
+    announced = (
+        matched.select(filing_day(F.col("object_key")).cast("string").alias("day"), "bucket", "object_key")
+        .where(F.col("day").isNotNull())
+        .distinct()
+        .groupBy("day")
+        .agg(F.count(F.lit(1)).alias("objects"))
+    )
+    filed = rows.groupBy(F.col("data_particao").alias("day")).agg(F.count(F.lit(1)).alias("row_count"))
+    status = F.when(F.col("row_count").isNull(), "no_rows").when(F.col("objects").isNull(), "not_notified").otherwise("complete")
+    return announced.join(filed, "day", "full").select(
+        "day",
+        F.coalesce("objects", F.lit(0)).alias("objects"),
+        F.coalesce("row_count", F.lit(0)).alias("row_count"),
+        status.alias("status"),
+    )
+
+
+def landed_objects_by_day(matched: DataFrame) -> DataFrame:
+    """Per bucket and filing day named in the key: matching notifications and distinct objects."""
     return (
-        matched.withColumn("day", day)
+        matched.withColumn("day", filing_day(F.col("object_key")))
         .groupBy("bucket", "day")
         .agg(F.count(F.lit(1)).alias("notifications"), F.countDistinct("object_key").alias("objects"))
     )

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pregao.functions.numbers import parse_weight
+from pregao.operators.prices import daily_price_returns
 
 
 def ticker_history(rows: DataFrame) -> DataFrame:
@@ -79,11 +80,15 @@ def weight_day_over_day(rows: DataFrame) -> DataFrame:
 
 
 def top_weighted_holdings(rows: DataFrame, n: int = 10) -> DataFrame:
-    """Per filing day, the ``n`` tickers with the largest summed weight (ties by ticker)."""
+    """Per filing day, the ``n`` tickers with the largest summed weight (ties by ticker).
+
+    Sums are rounded to nine decimals before they are compared: weights have
+    fewer, so equal totals tie whatever the order in which they were added.
+    """
     totals = (
         rows.where(F.col("cod").isNotNull())
         .groupBy("data_particao", "cod")
-        .agg(F.sum(parse_weight("part")).alias("weight_total"))
+        .agg(F.round(F.sum(parse_weight("part")), 9).alias("weight_total"))
         .where(F.col("weight_total").isNotNull())
     )
     w = Window.partitionBy("data_particao").orderBy(F.col("weight_total").desc(), F.col("cod").asc())
@@ -108,3 +113,22 @@ def class_transitions(daily_refined: DataFrame) -> DataFrame:
     return steps.where(
         F.col("prev_day").isNotNull() & ~F.col("prev_class").eqNullSafe(F.col("classificacao_peso"))
     )
+
+
+def portfolio_daily_return(rows: DataFrame, prices: DataFrame) -> DataFrame:
+    """Per filing day: the tickers' price returns, weighted by each one's last weight from before that day.
+
+    A ticker counts on a day when it has a return then and a weight on an
+    earlier day. The return is NULL when the weights add up to zero.
+    """
+    weights = weight_day_over_day(rows).select("cod", "data_particao", "weight")
+    returns = daily_price_returns(prices).select("cod", "data_particao", "daily_return")
+    before = Window.partitionBy("cod").orderBy("data_particao").rowsBetween(Window.unboundedPreceding, -1)
+    days = returns.join(weights, ["cod", "data_particao"], "full").where(F.col("data_particao").isNotNull())
+    held = days.withColumn("weight", F.last("weight", ignorenulls=True).over(before)).dropna(subset=["daily_return", "weight"])
+    total = F.sum("weight")
+    return held.groupBy("data_particao").agg(
+        F.count(F.lit(1)).alias("holdings"),
+        total.alias("weight_total"),
+        F.when(total != 0, F.try_divide(F.sum(F.col("weight") * F.col("daily_return")), total)).alias("portfolio_return"),
+    )

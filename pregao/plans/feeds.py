@@ -54,5 +54,11 @@ def landed_objects_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     return events.landed_objects_by_day(events.filter_landed_objects(_events(spark, tables_dir)))
 
 
+def landing_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days that notifications announce against days that the snapshot rows hold."""
+    matched = events.filter_landed_objects(_events(spark, tables_dir))
+    return events.landing_reconciliation(matched, load_table(spark, tables_dir, "snapshot_rows"))
+
+
 def landing_replay_dedupe(spark: SparkSession, tables_dir: str) -> DataFrame:
     return events.landing_replay_dedupe(_events(spark, tables_dir))

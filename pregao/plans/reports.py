@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from pregao.functions.calendar import run_calendar_columns
 from pregao.functions.numbers import parse_quantity, parse_weight
-from pregao.operators import approx, audits, history, prices
+from pregao.operators import approx, audits, history, prices, tickers
 from pregao.plans.refinement import DAILY_HOLDINGS_SUMMARY_SQL, refine_per_day
 from pregao.plans.sql_text import calendar_sql, plain_number_sql, quantity_sql, weight_sql
 from pregao.session import load_table
@@ -114,6 +114,15 @@ def top_weighted_holdings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.top_weighted_holdings(_snapshot(spark, tables_dir), n=10)
 
 
+def portfolio_daily_return(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history.portfolio_daily_return(_snapshot(spark, tables_dir), _prices(spark, tables_dir))
+
+
+def map_legacy_tickers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows of the older feed with the ticker found by company name and share type."""
+    return tickers.map_legacy_tickers(load_table(spark, tables_dir, "legacy_snapshot_rows"), _snapshot(spark, tables_dir))
+
+
 def class_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.class_transitions(refine_per_day(spark, tables_dir))
 
@@ -231,7 +240,7 @@ WEIGHT_DAY_OVER_DAY_SQL = f"""WITH d AS (SELECT cod, data_particao, avg(w) AS we
 SELECT cod, data_particao, weight, lag(data_particao) OVER w AS prev_day, lag(weight) OVER w AS prev_weight,
   weight - lag(weight) OVER w AS change
 FROM d WINDOW w AS (PARTITION BY cod ORDER BY data_particao)"""
-TOP_WEIGHTED_SQL = f"""WITH t AS (SELECT data_particao, cod, sum(w) AS weight_total
+TOP_WEIGHTED_SQL = f"""WITH t AS (SELECT data_particao, cod, round(sum(w), 9) AS weight_total
   FROM (SELECT data_particao, cod, {_W} AS w FROM snapshot_rows WHERE cod IS NOT NULL)
   GROUP BY 1, 2 HAVING sum(w) IS NOT NULL)
 SELECT data_particao, CAST(rk AS INTEGER) AS rank, cod, weight_total FROM (
@@ -257,6 +266,22 @@ FROM {_CLOSES} c JOIN (SELECT cod, data_particao, max({_Q}) AS quantity FROM sna
 DAILY_RETURNS_SQL = f"""SELECT cod, data_particao, close, lag(data_particao) OVER w AS prev_day,
   CASE WHEN lag(close) OVER w <> 0 THEN close / lag(close) OVER w - 1 END AS daily_return
 FROM {_CLOSES} WINDOW w AS (PARTITION BY cod ORDER BY data_particao)"""
+PORTFOLIO_RETURN_SQL = f"""SELECT r.data_particao, count(*) AS holdings, sum(w.weight) AS weight_total,
+  CASE WHEN sum(w.weight) <> 0 THEN sum(w.weight * r.daily_return) / sum(w.weight) END AS portfolio_return
+FROM ({DAILY_RETURNS_SQL}) r
+ASOF JOIN (SELECT cod, data_particao, weight FROM ({WEIGHT_DAY_OVER_DAY_SQL}) WHERE weight IS NOT NULL) w
+  ON r.cod = w.cod AND r.data_particao > w.data_particao
+WHERE r.daily_return IS NOT NULL GROUP BY r.data_particao"""
+LEGACY_TICKERS_SQL = r"""WITH s AS (
+  SELECT trim(regexp_replace(nfc_normalize(upper(nfc_normalize(asset))), '\s+', ' ', 'g')) AS company,
+    regexp_extract(type, '^\s*(\S+)', 1) AS kind, upper(regexp_replace(cod, '^[ \t\x{A0}]+|[ \t\x{A0}]+$', '', 'g')) AS cod
+  FROM snapshot_rows),
+t AS (SELECT company, kind, cod, count(*) AS n FROM s WHERE company <> '' AND kind <> '' AND cod <> '' GROUP BY ALL),
+b AS (SELECT company, kind, cod, count(*) OVER (PARTITION BY company, kind) AS candidates,
+  row_number() OVER (PARTITION BY company, kind ORDER BY n DESC, cod) AS place FROM t)
+SELECT b.cod, l.*, coalesce(b.candidates, 0) AS candidates FROM legacy_snapshot_rows l
+LEFT JOIN b ON b.place = 1 AND b.kind = regexp_extract(l.tipo, '^\s*(\S+)', 1)
+  AND b.company = trim(regexp_replace(nfc_normalize(upper(nfc_normalize(l.acao))), '\s+', ' ', 'g'))"""
 HEAVY_TICKERS_SQL = """SELECT cod, n / total AS share
 FROM (SELECT cod, count(*) AS n FROM snapshot_rows GROUP BY cod),
      (SELECT CAST(count(*) AS DOUBLE) AS total FROM snapshot_rows)

@@ -12,6 +12,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from pregao.operators import payloads as pl
+from pregao.operators.prices import PRICE_COLS
 from pregao.plans import ingest as ingest_jobs
 from pregao.plans import publish
 from pregao.plans.refinement import EXAMPLE_AS_OF
@@ -24,9 +25,8 @@ from pregao.plans import sql_text as _sql
 
 SECOND_AS_OF = "2025-03-17 12:00:00"
 STAMP_AS_OF = "2025-03-16 23:59:59.900000"
-# Daily runs carried by one Spark job during a backfill: each day is still its
-# own dated run, but a month of them shares one scan, shuffle and commit.
-BACKFILL_DAYS_PER_JOB = 31
+# Record keys of a price response.
+QUOTE_KEYS = ("cod", "asset", "type", "part", "theoricalQty", *PRICE_COLS)
 
 
 def _table_name(label: str) -> str:
@@ -47,6 +47,13 @@ def ingest_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_raw(spark, f"{root}/raw").select(*keys, "data_processamento", "data_particao")
 
 
+def ingest_quote_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored price responses ingested into a new raw zone, with prices and volume as numbers, read back."""
+    root, keys = scratch_path(spark, "ingest-quotes"), list(QUOTE_KEYS)
+    ingest_jobs.ingest_payloads(load_table(spark, tables_dir, "quote_payloads"), f"{root}/raw", f"{root}/quarantine", keys=keys)
+    return read_raw(spark, f"{root}/raw").select(*keys, "data_processamento", "data_particao")
+
+
 def ingest_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Price rows coerced and written into a new raw zone, read back."""
     root = scratch_path(spark, "ingest-prices")
@@ -87,6 +94,13 @@ def refine_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _published_twice(spark, tables_dir)[0]
 
 
+def publish_legacy_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The older feed refined and published as a catalog table with that feed's own group keys."""
+    root = scratch_path(spark, "publish-legacy")
+    write_raw(load_table(spark, tables_dir, "legacy_snapshot_rows"), f"{root}/raw")
+    return publish.refine_publish(spark, f"{root}/raw", f"{root}/refined", _table_name("refined_legacy"), as_of=EXAMPLE_AS_OF)
+
+
 def query_refined(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Class counts of the second run, queried from the published table and stored."""
     _, table = _published_twice(spark, tables_dir)
@@ -127,7 +141,6 @@ def backfill_refine_days(spark: SparkSession, tables_dir: str) -> DataFrame:
         f"{root}/refined",
         f"{root}/progress",
         table=_table_name("refined_backfill"),
-        days_per_job=BACKFILL_DAYS_PER_JOB,
     )
     return read_refined(spark, f"{root}/refined")
 

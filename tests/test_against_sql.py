@@ -39,6 +39,8 @@ PAIRS = [
     (reports.price_quality_audit, reports.PRICE_QUALITY_SQL),
     (reports.holding_market_value, reports.MARKET_VALUE_SQL),
     (reports.daily_price_returns, reports.DAILY_RETURNS_SQL),
+    (reports.portfolio_daily_return, reports.PORTFOLIO_RETURN_SQL),
+    (reports.map_legacy_tickers, reports.LEGACY_TICKERS_SQL),
     (reports.approx_heavy_tickers, reports.HEAVY_TICKERS_SQL),
     (zones.stamp_ingest, zones.STAMPED_ROWS_SQL),
     (zones.ingest_prices, reports.COERCED_PRICES_SQL),

@@ -90,7 +90,7 @@ def test_backfill_restart_skips_finished_days(spark, rows, root):
     raw, refined, progress = f"{root}/raw", f"{root}/refined", f"{root}/progress"
     write_raw(rows, raw)
     days = sorted(r[0] for r in rows.select("data_particao").distinct().collect())
-    first = publish.backfill_days(spark, raw, refined, progress, days_per_job=len(days))
+    first = publish.backfill_days(spark, raw, refined, progress)
     assert first == days
     assert publish.backfill_days(spark, raw, refined, progress) == []
     back = read_refined(spark, refined)
