@@ -15,6 +15,7 @@ import os
 from collections.abc import Iterator
 
 import pyarrow as pa
+import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,8 +24,10 @@ from pregao.llm.corpus import documents
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 #: How a text is split before merging: each match is encoded on its own.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Characters of one text that are encoded at a time.
+#: Characters of one text whose offsets are found at a time.
 PIECE = 200_000
+#: Distinct matches whose ids a task remembers.
+KEPT_MATCHES = 200_000
 
 
 def rank_path(path: str | None = None) -> str:
@@ -45,6 +48,12 @@ def byte_characters() -> list[str]:
     return [chr(b) if b in visible else chr(next(spare)) for b in range(256)]
 
 
+def vocabulary(path: str | None = None) -> dict[str, int]:
+    """Tokens as they are spelled in printable characters, with their ids."""
+    spell = byte_characters()
+    return {"".join([spell[b] for b in token]): rank for token, rank in read_ranks(path).items()}
+
+
 @functools.lru_cache(maxsize=2)
 def load_tokenizer(path: str):
     """A tokenizer that merges as the rank file says; made once per worker process."""
@@ -85,18 +94,31 @@ def pieces(text: str, size: int = PIECE) -> Iterator[str]:
         yield text[begin:]
 
 
+def matches_to_ids(tokenizer, texts: list[str], known: dict[str, list[int]]) -> list[list[int]]:
+    """Token ids of each text; every distinct match of the split pattern is encoded once.
+
+    ``known`` keeps the ids of matches from call to call and starts anew when
+    it holds ``KEPT_MATCHES``, so that memory stays bounded.
+    """
+    if len(known) > KEPT_MATCHES:
+        known.clear()
+    split = [regex.findall(SPLIT_PATTERN, t) for t in texts]
+    new = list(set().union(*split).difference(known))
+    known.update(zip(new, [e.ids for e in tokenizer.encode_batch_fast(new, add_special_tokens=False)]))
+    return [[i for match in matches for i in known[match]] for matches in split]
+
+
 def encode(text: Column, path: str | None = None) -> Column:
     """Token ids of a text as ``array<int>``; null and empty texts have none."""
 
     @F.arrow_udf("array<int>")
     def ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        tokenizer = load_tokenizer(rank_path(path))
+        tokenizer, known = load_tokenizer(rank_path(path)), {}
         for texts in batches:
             found = []
             for at in range(0, len(texts), 64):
-                cut = [list(pieces(t or "")) for t in texts.slice(at, 64).to_pylist()]
-                done = iter(tokenizer.encode_batch_fast([p for ps in cut for p in ps], add_special_tokens=False))
-                found.append(pa.array([[i for _ in ps for i in next(done).ids] for ps in cut], pa.list_(pa.int32())))
+                rows = matches_to_ids(tokenizer, [t or "" for t in texts.slice(at, 64).to_pylist()], known)
+                found.append(pa.array(rows, pa.list_(pa.int32())))
             yield pa.concat_arrays(found) if found else pa.array([], pa.list_(pa.int32()))
 
     return ids(text)
@@ -132,9 +154,8 @@ def decode(ids: Column, path: str | None = None) -> Column:
 
     @F.arrow_udf("binary")
     def joined(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        tokenizer = load_tokenizer(rank_path(path))
         back = {c: bytes([b]) for b, c in enumerate(byte_characters())}
-        table = {i: b"".join([back[c] for c in word]) for word, i in tokenizer.get_vocab().items()}
+        table = {i: b"".join([back[c] for c in word]) for word, i in vocabulary(path).items()}
         for rows in batches:
             yield pa.array([b"".join(map(table.__getitem__, r.as_py() or ())) for r in rows], pa.binary())
 
