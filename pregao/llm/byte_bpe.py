@@ -14,12 +14,13 @@ import functools
 import os
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pregao.llm.corpus import documents
+from pregao.llm.corpus import documents, text_bytes
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 #: How a text is split before merging: each match is encoded on its own.
@@ -154,10 +155,21 @@ def decode(ids: Column, path: str | None = None) -> Column:
 
     @F.arrow_udf("binary")
     def joined(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        back = {c: bytes([b]) for b, c in enumerate(byte_characters())}
-        table = {i: b"".join([back[c] for c in word]) for word, i in vocabulary(path).items()}
+        back = {c: b for b, c in enumerate(byte_characters())}
+        words = vocabulary(path)
+        table: list[bytes | None] = [None] * (max(words.values()) + 1)
+        for word, i in words.items():
+            table[i] = bytes([back[c] for c in word])
+        tokens = pa.array(table, pa.large_binary())
         for rows in batches:
-            yield pa.array([b"".join(map(table.__getitem__, r.as_py() or ())) for r in rows], pa.binary())
+            rows = rows.fill_null([]) if rows.null_count else rows
+            found = tokens.take(rows.flatten())
+            if found.null_count:
+                raise ValueError("token ids outside the vocabulary")
+            # tokens lie one after another, so a text is the bytes between its first and last
+            raw, ends = text_bytes(found)
+            cuts = ends[np.r_[0, rows.value_lengths().to_numpy(zero_copy_only=False).cumsum()]]
+            yield pa.array([raw[a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:])], pa.binary())
 
     return joined(ids)
 
