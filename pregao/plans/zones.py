@@ -12,11 +12,11 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from pregao.operators import payloads as pl
-from pregao.operators.prices import PRICE_COLS
+from pregao.operators.prices import PRICE_COLS, coerce_prices
 from pregao.plans import ingest as ingest_jobs
-from pregao.plans import publish
+from pregao.plans import publish, reports
 from pregao.plans.refinement import EXAMPLE_AS_OF
-from pregao.sources.raw import read_raw, write_raw
+from pregao.sources.raw import append_raw, read_raw, write_raw
 from pregao.sources import refined as refined_zone
 from pregao.sources.refined import read_refined, register_refined, write_refined
 from pregao.operators.summary import summarize_holdings
@@ -101,6 +101,16 @@ def publish_legacy_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return publish.refine_publish(spark, f"{root}/raw", f"{root}/refined", _table_name("refined_legacy"), as_of=EXAMPLE_AS_OF)
 
 
+def crawl_raw_zone(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Snapshot and price rows filed in one raw zone, published as a table with the columns of both feeds."""
+    root = scratch_path(spark, "crawl")
+    rows = load_table(spark, tables_dir, "snapshot_rows")
+    append_raw(rows, f"{root}/raw")
+    append_raw(coerce_prices(load_table(spark, tables_dir, "price_rows")), f"{root}/raw")
+    table = publish.publish_raw(spark, f"{root}/raw", _table_name("raw_rows"))
+    return table.select(*rows.columns[:-2], *PRICE_COLS, "data_processamento", "data_particao")
+
+
 def query_refined(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Class counts of the second run, queried from the published table and stored."""
     _, table = _published_twice(spark, tables_dir)
@@ -167,6 +177,10 @@ PUBLISHED_INVENTORY_SQL = f"""SELECT partition_date,
   count(*) AS holdings, CAST(sum(quantidade_registros) AS BIGINT) AS source_rows
 FROM ({PUBLISHED_TWICE_SQL}) GROUP BY partition_date"""
 
+RAW_OF_BOTH_FEEDS_SQL = f"""SELECT segment, cod, asset, type, part, partAcum, theoricalQty, {", ".join(PRICE_COLS)},
+  data_processamento, data_particao
+FROM (SELECT * FROM snapshot_rows UNION ALL BY NAME SELECT * FROM ({reports.COERCED_PRICES_SQL}))"""
+
 BACKFILLED_DAYS_SQL = """
 WITH g AS (
   SELECT data_particao, cod, asset AS nome_empresa, type AS tipo_acao,

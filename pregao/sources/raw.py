@@ -40,7 +40,7 @@ def write_raw(df: DataFrame, path: str, day_col: str = DAY_COLUMN) -> None:
 
 def append_raw(df: DataFrame, path: str, day_col: str = DAY_COLUMN) -> None:
     """Add ``df`` to the day folders without replacing rows already there."""
-    df.write.mode("append").option("compression", "snappy").partitionBy(day_col).parquet(path)
+    df.hint("rebalance", day_col).write.mode("append").option("compression", "snappy").partitionBy(day_col).parquet(path)
 
 
 def _with_text_day(schema: StructType, day_col: str) -> StructType:

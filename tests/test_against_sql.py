@@ -50,6 +50,7 @@ PAIRS = [
     (zones.query_refined, zones.SECOND_RUN_CLASSES_SQL),
     (zones.refined_latest_run, zones.LATEST_REFINED_SQL),
     (zones.refined_partition_inventory, zones.PUBLISHED_INVENTORY_SQL),
+    (zones.crawl_raw_zone, zones.RAW_OF_BOTH_FEEDS_SQL),
     (zones.backfill_refine_days, zones.BACKFILLED_DAYS_SQL),
 ]
 
