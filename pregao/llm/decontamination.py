@@ -2,7 +2,7 @@
 
 Texts are reduced to templates: numbers, names and units become typed
 placeholders. Windows of template words are hashed and joined with those of the
-benchmark. A match counts if its slots are consistent: wherever the benchmark
+benchmark. A window counts if its slots are consistent: wherever the benchmark
 repeats a value, the document repeats the value that took its place.
 """
 
@@ -14,7 +14,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pregao.llm.corpus import bitmap, documents, identified, slices
@@ -112,14 +112,20 @@ def template_windows(docs: DataFrame, sizes: list[int] | None = None, allowed: b
     return identified(docs).mapInArrow(find, schema)
 
 
+def _pattern(slots: Column) -> Column:
+    """Where each slot's value occurs first: windows with equal patterns repeat their values alike."""
+    return F.transform(slots, lambda v: F.array_position(slots, v).cast("int"))
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Documents that hold benchmark text: one row per ``doc_id``, ``tag`` and ``item_id``.
 
     ``n_windows`` counts matching windows and ``changed`` tells whether slot
-    values differ from the benchmark's. A window that several items share is
-    reported for the smallest id only, so common phrasings don't multiply.
-    Null and empty texts match nothing; questions under ``SHORTEST`` words
-    are too short to tell.
+    values differ from the benchmark's. Every window is judged by itself, so a
+    deviating value costs only the windows that hold it. A window that several
+    items share is reported for the smallest id only, so common phrasings don't
+    multiply. Null and empty texts match nothing; questions under ``SHORTEST``
+    words are too short to tell.
     """
     items = template_windows(benchmark.select(F.col("item_id").alias("doc_id"), "text"))
     first = items.groupBy("hash").agg(F.min(F.struct("doc_id", "at", "slots", "size")).alias("i")).select(
@@ -127,15 +133,13 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     ).checkpoint()
     sizes = sorted(r["size"] for r in first.select("size").distinct().collect())
     found = template_windows(docs, sizes or [WINDOW], bitmap(first, FILTER)).drop("size").join(first.drop("size"), "hash")
-    pairs = F.arrays_zip(F.col("item_slots").alias("old"), F.col("slots").alias("new"))
-    runs = found.groupBy("doc_id", "tag", "item_id", (F.col("at") - F.col("item_at")).alias("shift")).agg(
-        F.count_distinct("at").alias("n_windows"), F.array_distinct(F.flatten(F.collect_set(pairs))).alias("pairs")
-    )
-    one_each = F.size(F.array_distinct(F.transform("pairs", lambda p: p["old"]))) == F.size("pairs")
+    repeats = F.transform(_pattern(F.col("item_slots")), lambda k: F.get("slots", k - 1)) == F.col("slots")
     return (
-        runs.filter(one_each)
+        found.filter(repeats)
+        .groupBy("doc_id", "tag", "item_id", (F.col("at") - F.col("item_at")).alias("shift"))
+        .agg(F.count_distinct("at").alias("n_windows"), F.max(F.col("slots") != F.col("item_slots")).alias("changed"))
         .groupBy("doc_id", "tag", "item_id")
-        .agg(F.sum("n_windows").alias("n_windows"), F.min(F.exists("pairs", lambda p: p["old"] != p["new"])).alias("changed"))
+        .agg(F.sum("n_windows").alias("n_windows"), F.min("changed").alias("changed"))
     )
 
 

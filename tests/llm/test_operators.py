@@ -94,7 +94,14 @@ def test_changed_questions_are_found(spark):
         "Intro words. " + question + " The end.", question.replace("Maria", "Peter").replace("12", "15"),
         question.replace("Maria", "Peter", 1), "Nothing of the kind is asked here, only that 12 apples and 3 dollars are left over.", None,
     ]
-    assert rows(decontamination.find_leaks(frame(spark, texts), bench), "doc_id", "changed") == [(0, False), (1, True)]
+    assert rows(decontamination.find_leaks(frame(spark, texts), bench), "doc_id", "changed") == [(0, False), (1, True), (2, True)]
+
+
+def test_one_deviating_value_spares_the_other_windows(spark):
+    question = "Maria sorts all the small green stones by weight while the others look on and wait until Maria has put every one of them away"
+    bench = spark.createDataFrame([(7, question)], "item_id long, text string")
+    got = decontamination.find_leaks(frame(spark, [question, question.replace("until Maria", "until Peter")]), bench)
+    assert rows(got, "doc_id") == [(0,), (1,)]
 
 
 def test_personal_data(spark):
