@@ -122,22 +122,27 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     ``n_windows`` counts matching windows and ``changed`` tells whether slot
     values differ from the benchmark's. Every window is judged by itself, so a
-    deviating value costs only the windows that hold it. A window that several
-    items share is reported for the smallest id only, so common phrasings don't
+    deviating value costs only the windows that hold it. It belongs to an item
+    with the same values, or else to one whose repeated values it repeats. If
+    there are several, the smallest id is reported, so common phrasings don't
     multiply. Null and empty texts match nothing; questions under ``SHORTEST``
     words are too short to tell.
     """
     items = template_windows(benchmark.select(F.col("item_id").alias("doc_id"), "text"))
-    first = items.groupBy("hash").agg(F.min(F.struct("doc_id", "at", "slots", "size")).alias("i")).select(
-        "hash", F.col("i.doc_id").alias("item_id"), F.col("i.at").alias("item_at"), F.col("i.slots").alias("item_slots"), F.col("i.size").alias("size")
-    ).checkpoint()
-    sizes = sorted(r["size"] for r in first.select("size").distinct().collect())
-    found = template_windows(docs, sizes or [WINDOW], bitmap(first, FILTER)).drop("size").join(first.drop("size"), "hash")
-    repeats = F.transform(_pattern(F.col("item_slots")), lambda k: F.get("slots", k - 1)) == F.col("slots")
+    place = F.struct(F.col("doc_id").alias("item_id"), F.col("at").alias("item_at"))
+    equal = items.groupBy("hash", "slots", "size").agg(F.min(place).alias("equal")).checkpoint()
+    # a window has few slots, so a hash has few patterns however many items share it
+    alike = equal.groupBy("hash", _pattern(F.col("slots")).alias("pattern")).agg(F.min("equal").alias("item"))
+    alike = alike.groupBy("hash").agg(F.collect_list(F.struct("item", "pattern")).alias("alike")).checkpoint()
+    sizes = sorted(r["size"] for r in equal.select("size").distinct().collect())
+    found = template_windows(docs, sizes or [WINDOW], bitmap(alike, FILTER)).drop("size").join(alike, "hash")
+    repeats = lambda x: F.transform(x["pattern"], lambda k: F.get("slots", k - 1)) == F.col("slots")
+    other = F.array_min(F.transform(F.filter("alike", repeats), lambda x: x["item"]))
+    matched = found.withColumn("other", other).filter("other IS NOT NULL").join(equal.drop("size"), ["hash", "slots"], "left")
+    runs = matched.select("doc_id", "tag", "at", F.coalesce("equal", "other").alias("item"), F.col("equal").isNull().alias("changed"))
     return (
-        found.filter(repeats)
-        .groupBy("doc_id", "tag", "item_id", (F.col("at") - F.col("item_at")).alias("shift"))
-        .agg(F.count_distinct("at").alias("n_windows"), F.max(F.col("slots") != F.col("item_slots")).alias("changed"))
+        runs.groupBy("doc_id", "tag", "item.item_id", (F.col("at") - F.col("item.item_at")).alias("shift"))
+        .agg(F.count_distinct("at").alias("n_windows"), F.max("changed").alias("changed"))
         .groupBy("doc_id", "tag", "item_id")
         .agg(F.sum("n_windows").alias("n_windows"), F.min("changed").alias("changed"))
     )

@@ -104,6 +104,14 @@ def test_one_deviating_value_spares_the_other_windows(spark):
     assert rows(got, "doc_id") == [(0,), (1,)]
 
 
+def test_questions_of_one_template_are_told_apart(spark):
+    asked = "add {} red pens to {} blue pens and count them"
+    bench = spark.createDataFrame([(1, asked.format(5, 5)), (2, asked.format(5, 7)), (3, asked.format(8, 9))], "item_id long, text string")
+    texts = [asked.format(*v) for v in ((5, 5), (5, 7), (8, 9), (4, 4), (4, 6))]
+    got = decontamination.find_leaks(frame(spark, texts), bench)
+    assert rows(got, "doc_id", "item_id", "changed") == [(0, 1, False), (1, 2, False), (2, 3, False), (3, 1, True), (4, 2, True)]
+
+
 def test_personal_data(spark):
     # made up for the test
     text = "é a@b.co_d@e.fr 1.2.3.4 300.1.1.1, 4111 1111-1111 1111, 4111111111111112, +1 (619) 555-0053"
