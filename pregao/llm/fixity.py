@@ -2,8 +2,8 @@
 
 Records are hashed where they are stored; their digests are combined over
 ordered ranges of offsets into a tree for each archive file. Two replicas are
-compared at their roots, and only branches that differ are followed down to the
-records at fault.
+compared at their roots, and only branches that differ are followed down. Records
+below them are matched by page, since a lost or longer page moves all that follow.
 """
 
 from __future__ import annotations
@@ -52,7 +52,8 @@ def _level(nodes: DataFrame, width: int) -> DataFrame:
 
 def tree(records: DataFrame) -> list[DataFrame]:
     """Levels from the records up to the root of each archive, as ``archive``, ``start`` and ``digest``."""
-    levels = [records.select("archive", F.col("offset").alias("start"), "digest")]
+    named = F.concat_ws(":", F.col("page_id").cast("string"), "digest")
+    levels = [records.select("archive", F.col("offset").alias("start"), named.alias("digest"))]
     for level in range(LEVELS):
         levels.append(_level(levels[-1], RANGE * FANOUT**level).checkpoint())
     return levels
@@ -71,15 +72,26 @@ def _differing(left: DataFrame, right: DataFrame, within: DataFrame | None, widt
 def audit(original: DataFrame, replica: DataFrame) -> DataFrame:
     """Records of a replica that differ from the original, given both manifests.
 
-    Columns: ``archive``, ``offset``, ``page_id`` of the original record and
-    ``fault``: ``changed``, ``missing`` or ``extra``. Equal replicas give no row.
+    Columns: ``archive``, ``offset`` (in the original, or in the replica if the
+    record is extra), ``page_id`` and ``fault``: ``changed``, ``missing`` or
+    ``extra``. A record that only moved is intact. Equal replicas give no row.
     """
     original, replica = original.checkpoint(), replica.checkpoint()
     trees = [tree(original), tree(replica)]
     within = None
-    for level in range(LEVELS, -1, -1):
+    for level in range(LEVELS, 0, -1):
         found = _differing(trees[0][level], trees[1][level], within, RANGE * FANOUT**level)
         within = found.select("archive", F.col("start").alias("parent")).distinct()
-    fault = F.when(F.col("found").isNull(), "missing").when(F.col("expected").isNull(), "extra").otherwise("changed")
-    named = found.select("archive", F.col("start").alias("offset"), fault.alias("fault"))
-    return named.join(original.select("archive", "offset", "page_id"), ["archive", "offset"], "left").select("archive", "offset", "page_id", "fault")
+    parent = (F.floor(F.col("offset") / RANGE) * RANGE).alias("parent")
+    below = lambda x, a, b: x.select("archive", "page_id", "digest", parent, a.alias("a"), b.alias("b")).join(within, ["archive", "parent"], "left_semi")
+    offset, none = F.col("offset"), F.lit(None).cast("long")
+    # equal ranges hold the same records on both sides, so what is left over below the others is at fault
+    same = below(original, offset, none).unionByName(below(replica, none, offset)).groupBy("archive", "page_id", "digest")
+    same = same.agg(*[F.sort_array(F.collect_list(c)).alias(c) for c in ("a", "b")])
+    equal = F.least(F.size("a"), F.size("b"))
+    left = same.select("archive", "page_id", *[F.slice(c, equal + 1, F.size(c)).alias(c) for c in ("a", "b")])
+    left = left.groupBy("archive", "page_id").agg(*[F.sort_array(F.flatten(F.collect_list(c))).alias(c) for c in ("a", "b")])
+    fault = F.when(F.col("x.b").isNull(), "missing").when(F.col("x.a").isNull(), "extra").otherwise("changed")
+    return left.select("archive", "page_id", F.explode(F.arrays_zip("a", "b")).alias("x")).select(
+        "archive", F.coalesce("x.a", "x.b").alias("offset"), "page_id", fault.alias("fault")
+    )

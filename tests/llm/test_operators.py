@@ -180,6 +180,14 @@ def test_archive_faults(spark):
     assert rows(fixity.audit(whole, damaged), "page_id", "fault") == [(7, "changed"), (1999, "missing")]
 
 
+def test_moved_records_are_intact(spark):
+    pages = spark.createDataFrame([(k, f"u{k}", f"page {k}" * 50) for k in range(2500)] + [(None, "u", "a"), (None, "u", "a")], "page_id long, url string, html string")
+    longer = F.when(F.col("page_id") == 1300, F.concat("html", F.lit("more"))).otherwise(F.col("html"))
+    whole, damaged = fixity.manifest(pages), fixity.manifest(pages.filter("page_id IS NULL OR page_id <> 400").withColumn("html", longer))
+    assert rows(fixity.audit(whole, damaged), "page_id", "fault") == [(400, "missing"), (1300, "changed")]
+    assert rows(fixity.audit(damaged, whole), "page_id", "fault") == [(400, "extra"), (1300, "changed")]
+
+
 OPERATORS = {
     "encode": byte_bpe.token_digests, "simhash": simhash.near_duplicates, "repeats": repeats.remove_repeats,
     "personal": personal_data.personal_spans, "quality": quality.ledger, "score": lambda d: scoring.score(d, d),
