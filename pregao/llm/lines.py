@@ -1,9 +1,11 @@
-"""Remove lines that an earlier line already says, up to one changed word.
-
-A line's deletion neighbourhood is the line without one of its words, for every
-word. Two lines at most one word edit apart share a variant, or one is a variant
-of the other. Variants are hashed and joined, the edit distance is verified on
-the words, and the earliest line stays. Order is by ``doc_id``, then position.
+"""Remove lines that an earlier line already says, up to one changed word in five.
+
+Lines of five to nine words may differ by one word edit. Their deletion
+neighbourhoods are joined: two such lines share a variant without one word.
+In longer lines each edit touches at most three runs of three words, so among
+the rarest runs of two near lines at least one is shared. Lines that share such
+a run are compared by word edit distance, and the earliest line stays. Order is
+by ``doc_id``, then position.
 """
 
 from __future__ import annotations
@@ -19,8 +21,10 @@ from pyspark.sql.types import BooleanType, StringType
 
 from pregao.llm.corpus import bitmap, documents, identified, same_document, slices
 
-#: Lines of fewer words must be equal to count as repeated.
-LEAST = 10
+#: Words for each edit that near lines may be apart; lines of fewer words must be equal.
+SHARE = 5
+#: Words of a line that is compared by its runs, and words in a run.
+LONG, RUN = 10, 3
 #: Bits of the filter for keys that several variants share; fuller filters spare less and lose nothing.
 FILTER = 1 << 25
 _STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -52,7 +56,7 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for doc_id, tag, text in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "tag", "text"))):
             for number, line in enumerate(text.encode().split(b"\n")):
                 if words := line.split():
-                    rows.append((doc_id, tag, number, _hash(words), _half_keys(words) if len(words) >= LEAST else []))
+                    rows.append((doc_id, tag, number, _hash(words), _half_keys(words) if SHARE <= len(words) <= LONG else []))
         columns = list(zip(*rows)) or [[]] * 5
         yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], ["doc_id", "tag", "line", "hash", "halves"])
 
@@ -84,18 +88,113 @@ def _variants(batches: Iterator[pa.RecordBatch], shared: np.ndarray | None = Non
         yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("doc_id", "tag", "line")), *lists], ["doc_id", "tag", "line", "whole", "without", "placed"])
 
 
-def one_edit(a: str, b: str) -> bool:
-    """Whether two lines are at most one inserted, deleted or replaced word apart."""
-    a, b = sorted((a.split(), b.split()), key=len)
-    if len(b) - len(a) > 1:
-        return False
-    same = next((k for k, (x, y) in enumerate(zip(a, b)) if x != y), len(a))
-    return a[same + (len(a) == len(b)) :] == b[same + 1 :]
+def distance(a: list[str], b: list[str]) -> int:
+    """Fewest inserted, deleted or replaced words between two lines.
+
+    A column of the distance table is kept as bits that tell where it rises and falls.
+    """
+    places = {}
+    for k, word in enumerate(a):
+        places[word] = places.get(word, 0) | 1 << k
+    full, last = (1 << len(a)) - 1, 1 << len(a) >> 1
+    rises, falls, total = full, 0, len(a)
+    for word in b:
+        same = places.get(word, 0)
+        level = ((((same & rises) + rises) ^ rises) | same | falls) & full
+        more, less = falls | full & ~(level | rises), level & rises
+        total += bool(more & last) - bool(less & last)
+        more, less = (more << 1 | 1) & full, less << 1 & full
+        rises, falls = less | full & ~(level | more), level & more
+    return total if a else len(b)
+
+
+def near(a: str, b: str) -> bool:
+    """Whether two lines differ by at most one word edit for every ``SHARE`` words of the shorter one."""
+    a, b = sorted((a.encode().split(), b.encode().split()), key=len)
+    most = len(a) // SHARE
+    return len(b) - len(a) <= most and distance(a, b) <= most
 
 
 @F.arrow_udf(BooleanType())
 def _verified(a: pa.Array, b: pa.Array) -> pa.Array:
-    return pa.array([one_edit(x, y) for x, y in zip(a.to_pylist(), b.to_pylist())], pa.bool_())
+    return pa.array([near(x, y) for x, y in zip(a.to_pylist(), b.to_pylist())], pa.bool_())
+
+
+class _Hashes(dict):
+    """Hash of each word, worked out once."""
+
+    def __missing__(self, word: bytes) -> int:
+        if len(self) > 500_000:
+            self.clear()
+        found = self[word] = xxhash.xxh3_64_intdigest(word)
+        return found
+
+
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, list[list[bytes]]]]:
+    """Hashes of all runs in the long lines of each slice, where each line's begin, and the lines' words."""
+    known = _Hashes()
+    for batch in slices(batches, "text"):
+        lines = [w for text in batch.column("text").to_pylist() for x in text.encode().split(b"\n") if len(w := x.split()) >= LONG]
+        sizes = np.array([len(w) for w in lines], np.int64)
+        hashes = np.fromiter((known[x] for w in lines for x in w), np.uint64, int(sizes.sum()))
+        if not lines:
+            continue
+        mixed = hashes[: len(hashes) - RUN + 1].copy()
+        for k in range(1, RUN):
+            mixed = (mixed ^ (mixed >> np.uint64(29))) * _STEP + hashes[k : len(hashes) - RUN + 1 + k]
+        mixed = (mixed ^ (mixed >> np.uint64(32))) * _STEP
+        mixed ^= mixed >> np.uint64(29)
+        inside = np.ones(len(hashes), bool)
+        for k in range(1, RUN):
+            inside[sizes.cumsum() - k] = False
+        yield mixed[inside[: len(mixed)]].view(np.int64), np.r_[0, (sizes - RUN + 1).cumsum()], lines
+
+
+def _rare_runs(docs: DataFrame) -> DataFrame:
+    """Rarest runs of long lines, as ``hash`` of the line and ``key``, as far as they occur elsewhere.
+
+    Near lines share one of these: ``e`` edits touch ``RUN * e`` runs at most, so of the
+    ``RUN * e + 1`` rarest runs of either line one is untouched if any order is common to all.
+    """
+    def every(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for runs, _, _ in _runs(batches):
+            yield pa.RecordBatch.from_arrays([pa.array(runs)], ["key"])
+
+    often = docs.mapInArrow(every, "key long").groupBy("key").agg(F.count("*").alias("n")).filter("n > 1").checkpoint()
+    shared = np.frombuffer(bitmap(often.select(F.col("key").alias("hash")), FILTER), np.uint8)
+
+    def repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for runs, begins, lines in _runs(batches):
+            hit = (shared[(runs & FILTER - 1) >> 3] >> (runs & 7).astype(np.uint8)) & 1 == 1
+            before = np.r_[0, hit.cumsum()]
+            rows = []
+            for k, words in enumerate(lines):
+                begin, end, most = begins[k], begins[k + 1], RUN * (len(words) // SHARE) + 1
+                # a line with enough runs of its own has no near line
+                if end - begin - (before[end] - before[begin]) < most:
+                    rows.append((_hash(words), int(end - begin), most, runs[begin:end][hit[begin:end]]))
+            columns = list(zip(*rows)) or [[]] * 4
+            kinds = [pa.int64(), pa.int32(), pa.int32(), pa.list_(pa.int64())]
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds)], ["hash", "size", "most", "keys"])
+
+    lines = docs.mapInArrow(repeated, "hash long, size int, most int, keys array<long>").dropDuplicates(["hash"])
+    found = lines.select("hash", "size", "most", F.explode("keys").alias("key")).join(often, "key")
+    runs = found.groupBy("hash", "size", "most").agg(F.sort_array(F.collect_list(F.struct("n", "key"))).alias("runs"))
+    wanted = F.greatest(F.col("most") - (F.col("size") - F.size("runs")), F.lit(0))
+    return runs.select("hash", F.explode(F.slice(F.array_distinct("runs"), F.lit(1), wanted)).alias("run")).select("hash", "run.key")
+
+
+def _near_long_lines(docs: DataFrame, first: DataFrame) -> DataFrame:
+    """Long lines that are near an earlier one, as ``doc_id``, ``tag`` and ``line``."""
+    own = F.struct("doc_id", "tag", "line")
+    runs = _rare_runs(docs).join(first, "hash").select("key", own.alias("own")).checkpoint()
+    texts = _texts(docs, runs.select("own.*").distinct()).select(own.alias("own"), "text").checkpoint()
+    a, b = texts.withColumnRenamed("text", "a"), texts.select(F.col("own").alias("other"), F.col("text").alias("b"))
+    verified = lambda pairs: pairs.filter("other < own").select("own", "other").distinct().join(a, "own").join(b, "other").filter(_verified("a", "b")).select("own").distinct()
+    # most copies are near the first line with their run; only the others are compared with all
+    gone = verified(runs.join(runs.groupBy("key").agg(F.min("own").alias("other")), "key")).checkpoint()
+    rest = runs.join(gone, "own", "left_anti").join(runs.select("key", F.col("own").alias("other")), "key")
+    return gone.unionByName(verified(rest)).select("own.*")
 
 
 def _texts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -110,9 +209,9 @@ def _texts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
 def first_lines(docs: DataFrame) -> DataFrame:
     """The lines that stay, as ``doc_id``, ``tag`` and ``line`` (from 0), of those that have a word.
 
-    A line goes if an earlier one is equal but for white space, or if both have
-    at least ``LEAST`` words and differ by one word edit, or by a word added at
-    the boundary of that length. An earlier line counts even if it goes itself.
+    A line goes if an earlier one is equal but for white space, or differs by at
+    most one word edit for every ``SHARE`` words of the shorter line. An earlier
+    line counts even if it goes itself.
     """
     docs = identified(docs)
     place = F.struct("doc_id", "tag", "line", "halves")
@@ -141,7 +240,8 @@ def first_lines(docs: DataFrame) -> DataFrame:
     pairs = variants.join(earliest, ["key", "role"]).filter("other < own").select("own", "other").distinct()
     a = texts.select(own, F.col("text").alias("a"))
     b = texts.select(F.struct("doc_id", "tag", "line").alias("other"), F.col("text").alias("b"))
-    gone = pairs.join(a, "own").join(b, "other").filter(_verified("a", "b")).select("own.*").distinct()
+    gone = pairs.join(a, "own").join(b, "other").filter(_verified("a", "b")).select("own.*")
+    gone = gone.unionByName(_near_long_lines(docs, first)).distinct()
     same = same_document(first, gone) & (first["line"] == gone["line"])
     return first.join(gone, same, "left_anti").select("doc_id", "tag", "line")
 

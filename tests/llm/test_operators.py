@@ -83,8 +83,34 @@ def test_lines_one_word_apart(spark):
     line = "one two three four five six seven eight nine ten eleven"
     texts = [line, line.replace("five", "5") + "\nshort line", line + " twelve\nshort  line\nshort lines", line.replace("two", "2").replace("six", "6"), "\n\n"]
     got = {r["doc_id"]: r["text"] for r in lines.drop_repeated_lines(frame(spark, texts)).collect()}
-    assert got == {0: line, 1: "short line", 2: "short lines", 3: texts[3], 4: "\n\n"}
-    assert lines.one_edit("a b c", "a c") and lines.one_edit("a b", "a b") and not lines.one_edit("a b c", "c b a")
+    assert got == {0: line, 1: "short line", 2: "short lines", 4: "\n\n"}
+    assert lines.near("a b c d e f", "a c d e f") and lines.near("a b", "a b") and not lines.near("a b c d e", "c b a d e")
+
+
+def test_near_lines_of_any_length(spark):
+    random.seed(6)
+    texts = []
+    for size in [5, 7, 9, 10, 11, 14, 15, 19, 20, 30, 60, 106] * 4:
+        line = [random.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(size)]
+        texts.append(" ".join(line))
+        for _ in range(3):
+            other = list(line)
+            for _ in range(random.randint(1, size // 5 + 1)):
+                at = random.randrange(len(other))
+                other[at : at + random.randint(0, 1)] = random.choice([[], ["new"], ["x"]])
+            texts.append(" ".join(other))
+
+    def apart(a, b):
+        row = list(range(len(b) + 1))
+        for i, x in enumerate(a, 1):
+            row, above = [i], row
+            for j, y in enumerate(b, 1):
+                row.append(min(above[j] + 1, row[-1] + 1, above[j - 1] + (x != y)))
+        return row[-1]
+
+    words = [t.split() for t in texts]
+    stay = [k for k, w in enumerate(words) if not any(abs(len(v) - len(w)) <= len(w) // 5 and apart(v, w) <= min(len(v), len(w)) // 5 for v in words[:k])]
+    assert [k for k, in rows(lines.first_lines(frame(spark, texts)), "doc_id")] == stay
 
 
 def test_changed_questions_are_found(spark):
