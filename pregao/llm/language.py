@@ -158,21 +158,26 @@ def _pooled(network: Network, texts: pa.Array) -> np.ndarray:
     """Mean language probabilities of each text (texts x languages)."""
     raw, ends = text_bytes(texts)
     total = np.zeros((len(texts), len(network.languages)))
-    for at in range(0, len(raw), BLOCK):
-        part = raw[at : at + BLOCK]
-        codes = np.full(-(-len(part) // SPAN) * SPAN, 256)
-        codes[: len(part)] = part
-        # texts follow each other in a block; a column holds SPAN positions in reading order
-        hidden, _ = network.states(np.ascontiguousarray(codes.reshape(-1, SPAN).T))
-        found = network.probabilities(hidden.reshape(2 * UNITS, -1)).reshape(-1, SPAN, len(codes) // SPAN)
-        found = found.transpose(0, 2, 1).reshape(len(found), -1)[:, : len(part)].astype(np.float64)
-        own = slice(max(0, int(np.searchsorted(ends, at, "right")) - 1), int(np.searchsorted(ends, at + len(part), "left")))
-        sums = np.concatenate([np.zeros((len(found), 1)), found.cumsum(1)], axis=1)
-        cut = np.clip(ends[own.start : own.stop + 1] - at, 0, len(part))
-        total[own] += (sums[:, cut[1:]] - sums[:, cut[:-1]]).T
+    # every text begins in a column of its own and is padded at its end, so its neighbours don't matter
+    columns = -(-np.diff(ends) // SPAN)
+    owners = np.repeat(np.arange(len(texts)), columns)
+    begins = ends[owners] + (np.arange(len(owners)) - (columns.cumsum() - columns)[owners]) * SPAN
+    for at in range(0, len(owners), BLOCK // SPAN):
+        own = owners[at : at + BLOCK // SPAN]
+        places = begins[at : at + BLOCK // SPAN] + np.arange(SPAN)[:, None]
+        inside = places < ends[own + 1]
+        codes = np.where(inside, raw[np.minimum(places, len(raw) - 1)], 256)
+        hidden, _ = network.states(codes)
+        found = network.probabilities(hidden.reshape(2 * UNITS, -1)).reshape(-1, *codes.shape)
+        np.add.at(total, own, (found * inside).sum(1, dtype=np.float64).T)
     return total / np.maximum(1, np.diff(ends))[:, None]
 
 
+def readable(text: Column) -> Column:
+    """Whether a text has a letter; null texts have none."""
+    return F.coalesce(text.rlike(r"\p{L}"), F.lit(False))
+
+
 def predict(text: Column, network: Network | None) -> Column:
     """Struct of ``lang`` and ``score``; texts that are null or have no letter are ``und`` with score 0."""
 
@@ -186,8 +191,7 @@ def predict(text: Column, network: Network | None) -> Column:
             yield pa.StructArray.from_arrays([names.cast(pa.string()), scores], ["lang", "score"])
 
     unknown = F.struct(F.lit(UNKNOWN).alias("lang"), F.lit(0.0).alias("score"))
-    readable = F.coalesce(text.rlike(r"\p{L}"), F.lit(False))
-    return unknown if network is None else F.when(readable, label(F.coalesce(text, F.lit("")))).otherwise(unknown)
+    return unknown if network is None else F.when(readable(text), label(F.coalesce(text, F.lit("")))).otherwise(unknown)
 
 
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 import xxhash
@@ -193,6 +194,13 @@ def test_network_gradients():
         weight[at] = before
 
 
+def test_neighbours_do_not_change_a_language():
+    network, texts = language.Network.start(["a", "b", "c"]), ["short", "", "é" * 100, "another text " * 30]
+    together = language._pooled(network, pa.array(texts))
+    for text, found in zip(texts, together):
+        assert np.allclose(language._pooled(network, pa.array([text]))[0], found, atol=1e-6)
+
+
 def test_held_out_languages(spark, small_dir):
     got = language.document_languages(spark, small_dir).join(spark.read.parquet(f"{small_dir}/documents.parquet"), "doc_id").filter("held_out").collect()
     assert sum(r["lang"] == r["lang_pred"] for r in got) >= 0.9 * len(got)
