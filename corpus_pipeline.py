@@ -13,9 +13,14 @@ from pregao.session import load_table, scratch_path
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that have a language; those without readable text go."""
-    found = language.predict(F.col("text"), language.train(docs))
-    return docs.filter(found["lang"] != language.UNKNOWN)
+    """Keep the documents that have a language; those without readable text go.
+
+    Without labels to learn from, every readable document stays.
+    """
+    network = language.train(docs)
+    if network is None:
+        return docs.filter(language.readable(F.col("text")))
+    return docs.filter(language.predict(F.col("text"), network)["lang"] != language.UNKNOWN)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

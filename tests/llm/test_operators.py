@@ -12,6 +12,7 @@ import tiktoken
 import xxhash
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from pregao.llm import byte_bpe, decontamination, fixity, language, lines, personal_data, quality, repeats, scoring, simhash
 from tests.llm.conftest import LONG
 
@@ -201,6 +202,11 @@ def test_neighbours_do_not_change_a_language():
         assert np.allclose(language._pooled(network, pa.array([text]))[0], found, atol=1e-6)
 
 
+def test_unlabelled_documents_stay(spark):
+    docs = frame(spark, ["Some text.", "123 !", None]).withColumn("lang", F.lit(None).cast("string"))
+    assert rows(corpus_pipeline.identify_language(spark, docs, ""), "doc_id") == [(0,)]
+
+
 def test_held_out_languages(spark, small_dir):
     got = language.document_languages(spark, small_dir).join(spark.read.parquet(f"{small_dir}/documents.parquet"), "doc_id").filter("held_out").collect()
     assert sum(r["lang"] == r["lang_pred"] for r in got) >= 0.9 * len(got)
