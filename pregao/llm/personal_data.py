@@ -30,7 +30,7 @@ STRICT = {
 #: Proposals for the classifier. Credentials are a kind of their own.
 WIDER = {
     "phone": r"(?<![0-9+(.-])(?<!\+[0-9]{1,3}[ -]?)\(?[0-9]{3}\)?[ .-][0-9]{3}[ .-][0-9]{4}(?![0-9-])",
-    "secret": r"\bAKIA[0-9A-Z]{16}\b|(?i)\b(?:password|passwd|token|secret|api_key)\b ?[=:] ?[^\s]{8,200}",
+    "secret": r"\bAKIA[0-9A-Z]{16}\b|(?i)\b(?:password|passwd|token|secret|api_key)\b ?[=:] ?[^\s]{8,}+",
 }
 KINDS = [*STRICT, "secret"]
 #: Formats that speak for a proposal that the strict rules don't cover.

@@ -148,6 +148,13 @@ def test_personal_data(spark):
     assert {tuple(x) for x in base[0]["base"]} <= {tuple(x) for x in base[0]["spans"]} and base[1]["spans"] == []
 
 
+def test_long_credentials_are_covered_whole(spark):
+    # made up for the test
+    text = "token=" + "a1B2" * 100
+    found = personal_data.proposals(frame(spark, [text + " end"])).first()["spans"]
+    assert [(x["start"], x["end"]) for x in found] == [(0, len(text))]
+
+
 def test_quality_measures(spark):
     text = "a b c d e a b c d e x $$$\na b\na b\n \n \n"
     r = quality.ledger(frame(spark, [text])).first()
