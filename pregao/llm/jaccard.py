@@ -22,53 +22,76 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pregao.llm.corpus import documents, identified, same_document
+from pregao.llm.corpus import bitmap, documents, identified, same_document, slices, text_bytes
 from pregao.llm.simhash import groups
 
 WORDS, PERCENT = 5, 80
 #: Dimensions of the points; entries of the table of frequencies; points in a box; points in one search.
 GROUPS, BUCKETS, BOX, PART = 64, 1 << 18, 16, 16_384
+#: Bits by which most documents are passed over when sets are fetched.
+MARKS = 1 << 24
+
+
+#: A random number for every byte, the same for A-Z as for a-z; whether it is white space; multiplier and its inverse.
+LETTERS = np.random.default_rng(5).integers(1, 1 << 64, 256, np.uint64)
+LETTERS[65:91] = LETTERS[97:123]
+SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
+STEP = 0x9E3779B97F4A7C15
+BACK = pow(STEP, -1, 1 << 64)
+
+
+def _word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words of all texts, and where the words of each text begin and end."""
+    raw, edges = text_bytes(texts)
+    space = SPACE[raw]
+    begin = ~space
+    begin[1:] &= space[:-1]
+    inner = edges[:-1][edges[:-1] < edges[1:]]
+    begin[inner] = ~space[inner]
+    end = np.append(space[1:] | begin[1:], True)[: len(raw)] & ~space
+    begin, end = np.flatnonzero(begin), np.flatnonzero(end) + 1
+    powers = lambda base: np.cumprod(np.full(len(raw), base, np.uint64))
+    total = np.append(np.uint64(0), np.cumsum(LETTERS[raw] * powers(STEP)))
+    return (total[end] - total[begin]) * powers(BACK)[begin], np.searchsorted(begin, edges)
+
+
+def _mixed(words: np.ndarray, size: int) -> np.ndarray:
+    """One hash for every ``size`` words in a row."""
+    found = np.full(len(words) - size + 1, size, np.uint64)
+    for k in range(size):
+        found = (found ^ (found >> np.uint64(32))) * np.uint64(STEP) + words[k : len(words) - size + 1 + k]
+    found = (found ^ (found >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
+    return found ^ (found >> np.uint64(32))
 
 
-class _WordHashes(dict):
-    """Hashes of the words met so far; emptied before it grows large."""
-
-    def __missing__(self, word: bytes) -> int:
-        if len(self) >= 1 << 20:
-            self.clear()
-        self[word] = found = xxhash.xxh64_intdigest(word)
-        return found
-
-
-def shingles(text: str | None, hashes: _WordHashes, size: int = WORDS) -> np.ndarray:
-    """Sorted distinct hashes of a text's shingles.
+def shingles(texts: pa.Array, size: int = WORDS) -> list[np.ndarray]:
+    """Sorted distinct hashes of each text's shingles.
 
     A-Z are lower-cased. With fewer words than a shingle has, the whole
-    sequence is the only one; null texts and texts without words have none.
+    sequence is the only one; texts without words have none.
     """
-    words = (text or "").encode().lower().split()
-    if not words:
-        return np.empty(0, np.uint64)
-    codes = np.fromiter(map(hashes.__getitem__, words), np.uint64, len(words))
-    size = min(size, len(words))
-    last, found = len(words) - size + 1, np.full(len(words) - size + 1, size, np.uint64)
-    for k in range(size):
-        found = (found ^ (found >> np.uint64(32))) * np.uint64(0x9E3779B97F4A7C15) + codes[k : k + last]
-    found = (found ^ (found >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
-    return np.unique(found ^ (found >> np.uint64(32)))
+    words, edges = _word_hashes(texts)
+    mixed, found = _mixed(words, size) if len(words) >= size else words[:0], []
+    for a, b in zip(edges[:-1].tolist(), edges[1:].tolist()):
+        if b - a >= size:
+            own = np.sort(mixed[a : b - size + 1])
+            found.append(own[np.append(True, own[1:] != own[:-1])])
+        else:
+            found.append(_mixed(words[a:b], b - a) if b > a else words[:0])
+    return found
 
 
 def _frequencies(texts: DataFrame, size: int) -> np.ndarray:
     """How often shingles fall into each bucket: one table of fixed size, whatever the number of texts."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes, total = _WordHashes(), np.zeros(BUCKETS, np.int64)
-        for batch in batches:
-            for text in batch.column(0):
-                total += 0 if text.as_py() is None else np.bincount(shingles(text.as_py(), hashes, size) % BUCKETS, minlength=BUCKETS)
+        total = np.zeros(BUCKETS, np.int64)
+        for batch in slices(batches, "text"):
+            found = np.concatenate(shingles(batch.column(0), size))
+            total += np.bincount((found % BUCKETS).view(np.int64), minlength=BUCKETS)
         used = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["bucket", "n"])
 
@@ -78,34 +101,61 @@ def _frequencies(texts: DataFrame, size: int) -> np.ndarray:
     return table
 
 
+def _point(found: np.ndarray) -> bytes:
+    """Counts of a set's shingles by group: ``GROUPS`` of them, doubled until there is one for 16 shingles or fewer."""
+    groups = GROUPS << max(0, (len(found) // (16 * GROUPS)).bit_length())
+    return np.bincount(((found >> np.uint64(40)) % groups).view(np.int64), minlength=groups).astype(np.uint16).tobytes()
+
+
+def _folded(point: bytes, groups: int = GROUPS) -> np.ndarray:
+    """The same counts in fewer groups."""
+    return np.frombuffer(point, np.uint16).reshape(-1, groups).sum(0, dtype=np.uint32)
+
+
 def _described(texts: DataFrame, frequencies: np.ndarray, size: int, percent: int) -> DataFrame:
     """``n`` shingles, ``node`` (hash of the set), first shingles ``keys`` and ``point`` of each document."""
     # Steps of two keep the order the same for shingles that are about equally frequent.
     level = np.log2(np.maximum(frequencies / max(frequencies.mean(), 1), 1)).astype(np.int8)
 
-    @F.arrow_udf("struct<n:long,node:long,keys:array<long>,point:binary>")
-    def describe(column: pa.Array) -> pa.Array:
-        hashes, n, node, keys, point = _WordHashes(), [], [], [], []
-        for text in column:
-            found = shingles(text.as_py(), hashes, size)
-            first = np.argsort(level[found % BUCKETS], kind="stable")[: len(found) + 1 - -(-len(found) * percent // 100)]
-            n.append(len(found))
-            node.append(xxhash.xxh64_intdigest(found.tobytes()) - (1 << 63))
-            keys.append(found[first if len(found) else slice(0)].view(np.int64))
-            point.append(np.bincount((found >> np.uint64(40)) % GROUPS, minlength=GROUPS).astype(np.uint32).tobytes())
-        kinds = [pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.binary()]
-        return pa.StructArray.from_arrays([pa.array(c, t) for c, t in zip((n, node, keys, point), kinds)], ["n", "node", "keys", "point"])
-
-    return texts.select("doc_id", "tag", describe("text").alias("d")).select("doc_id", "tag", "d.*")
-
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "text"):
+            sets = shingles(batch.column("text"), size)
+            first = [np.argsort(level[s % BUCKETS], kind="stable")[: len(s) + 1 - -(-len(s) * percent // 100)] if len(s) else slice(0) for s in sets]
+            columns = [
+                batch.column("doc_id"), batch.column("tag"), pa.array([len(s) for s in sets], pa.int64()),
+                pa.array([xxhash.xxh64_intdigest(s.tobytes()) - (1 << 63) for s in sets], pa.int64()),
+                pa.array([s[k].view(np.int64) for s, k in zip(sets, first)], pa.list_(pa.int64())), pa.array(map(_point, sets), pa.binary()),
+            ]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "tag", "n", "node", "keys", "point"])
 
-def _points(column: pa.Array) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), np.uint32).reshape(-1, GROUPS)
+    return texts.mapInArrow(describe, "doc_id long, tag int, n long, node long, keys array<long>, point binary")
 
 
 def _may_link(a: np.ndarray, b: np.ndarray, size_a: np.ndarray, size_b: np.ndarray, percent: int) -> np.ndarray:
     """Whether the smaller counts add up to the overlap that two sets of these sizes need."""
-    return (100 + percent) * np.minimum(a, b).sum(1, dtype=np.int64) >= percent * (size_a + size_b)
+    return (100 + percent) * np.minimum(a, b).sum(-1, dtype=np.int64) >= percent * (size_a + size_b)
+
+
+def _points_may_link(a: bytes, b: bytes, percent: int) -> bool:
+    """The same for two stored points, in as many groups as both have."""
+    groups = min(len(a), len(b)) // 2
+    a, b = _folded(a, groups), _folded(b, groups)
+    return bool(_may_link(a, b, a.sum(), b.sum(), percent))
+
+
+def _narrowed(points: list[bytes], a: np.ndarray, b: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Those pairs whose stored points may be similar, in as many groups as both have."""
+    width, keep = np.array([len(p) // 2 for p in points], int), np.zeros(len(a), bool)
+    shared = np.minimum(width[a], width[b])
+    for groups in np.unique(shared):
+        table = np.zeros((len(points), groups), np.uint32)
+        for i in np.flatnonzero(width >= groups):
+            table[i] = _folded(points[i], groups)
+        total, at = table.sum(1, dtype=np.int64), np.flatnonzero(shared == groups)
+        for some in np.array_split(at, len(at) * groups // 1_000_000 + 1):
+            i, j = a[some], b[some]
+            keep[some] = _may_link(table[i], table[j], total[i], total[j], percent)
+    return a[keep], b[keep]
 
 
 def search(points: np.ndarray, linked: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
@@ -141,12 +191,33 @@ def search(points: np.ndarray, linked: np.ndarray, percent: int) -> tuple[np.nda
     return np.concatenate([p[0] for p in pairs]), np.concatenate([p[1] for p in pairs])
 
 
-def _similar(pairs: DataFrame, nodes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Those pairs ``a``, ``b`` whose counts allow the overlap and whose sets have it."""
+def _possible(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+    """Those pairs ``a``, ``b`` whose counts allow the overlap that they need."""
 
     @F.arrow_udf("boolean")
-    def may_link(a: pa.Array, b: pa.Array, size_a: pa.Array, size_b: pa.Array) -> pa.Array:
-        return pa.array(_may_link(_points(a), _points(b), size_a.to_numpy(), size_b.to_numpy(), percent))
+    def may_link(a: pa.Array, b: pa.Array) -> pa.Array:
+        return pa.array([_points_may_link(x.as_py(), y.as_py(), percent) for x, y in zip(a, b)], pa.bool_())
+
+    side = lambda name: nodes.select(F.col("node").alias(name), F.col("point").alias(f"{name}_point"))
+    return pairs.join(side("a"), "a").join(side("b"), "b").filter(may_link("a_point", "b_point")).select("a", "b")
+
+
+def _similar(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
+    """Those pairs ``a``, ``b`` whose whole sets are similar. Only texts of these nodes are made sets again."""
+    pairs = pairs.checkpoint()
+    wanted = nodes.join(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "node").select("node", "doc_id", "tag").checkpoint()
+    marks = bitmap(wanted.select(F.xxhash64("doc_id", "tag").alias("hash")), MARKS)
+
+    def wanted_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bits = np.frombuffer(marks, np.uint8)
+        for batch in slices(batches, "text"):
+            place = batch.column("hash").to_numpy() & (MARKS - 1)
+            some = batch.filter(pa.array((bits[place >> 3] >> (place & 7) & 1).astype(bool)))
+            made = pa.array([s.tobytes() for s in shingles(some.column("text"), size)], pa.binary())
+            yield pa.RecordBatch.from_arrays([some.column("doc_id"), some.column("tag"), made], ["doc_id", "tag", "set"])
+
+    made = texts.select("doc_id", "tag", "text", F.xxhash64("doc_id", "tag").alias("hash")).mapInArrow(wanted_sets, "doc_id long, tag int, set binary")
+    sets = made.join(wanted, same_document(made, wanted)).select("node", "set").dropDuplicates(["node"]).checkpoint()
 
     @F.arrow_udf("boolean")
     def link(a: pa.Array, b: pa.Array) -> pa.Array:
@@ -156,29 +227,30 @@ def _similar(pairs: DataFrame, nodes: DataFrame, sets: DataFrame, percent: int)
 
         return pa.array([enough(np.frombuffer(x.as_py(), np.uint64), np.frombuffer(y.as_py(), np.uint64)) for x, y in zip(a, b)], pa.bool_())
 
-    side = lambda table, name, *more: table.select(F.col("node").alias(name), *(F.col(c).alias(f"{name}_{c}") for c in more))
-    possible = (
-        pairs.join(side(nodes, "a", "point", "n"), "a").join(side(nodes, "b", "point", "n"), "b")
-        .filter(may_link("a_point", "b_point", "a_n", "b_n")).select("a", "b")
-    )
-    return possible.join(side(sets, "a", "set"), "a").join(side(sets, "b", "set"), "b").filter(link("a_set", "b_set")).select("a", "b")
+    side = lambda name: sets.select(F.col("node").alias(name), F.col("set").alias(f"{name}_set"))
+    return pairs.join(side("a"), "a").join(side("b"), "b").filter(link("a_set", "b_set")).select("a", "b")
 
 
 def _searched(members: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
     """Pairs that may be similar among all nodes that share a key and aren't linked yet.
 
+    The shingles of a common passage have the same nodes: one of them is enough.
     Many nodes on one key are dealt out over several tasks as pairs of parts.
     """
-    unsettled = members.groupBy("key").agg(
-        F.min("linked").alias("low"), F.max("linked").alias("high"), F.ceil(F.count("*") / PART).cast("int").alias("parts")
-    ).filter("low <> high").select("key", "parts")
+    same_nodes = F.sum(F.xxhash64("node").cast("decimal(38,0)")).alias("nodes")
+    unsettled = (
+        members.groupBy("key").agg(F.min("linked").alias("low"), F.max("linked").alias("high"), F.count("*").alias("n"), same_nodes)
+        .filter("low <> high").groupBy("n", "nodes").agg(F.min("key").alias("key"))
+        .select("key", F.ceil(F.col("n") / PART).cast("int").alias("parts"))
+    )
     part = F.pmod(F.xxhash64("node"), "parts").cast("int")
     meetings = F.transform(F.sequence(F.lit(0), F.col("parts") - 1), lambda other: F.struct(F.least(part, other), F.greatest(part, other)))
     rows = members.join(unsettled, "key").select("key", F.explode(meetings).alias("meeting"), "node", "linked")
 
     def pairs(table: pa.Table) -> pa.Table:
-        node = table["node"].to_numpy()
-        a, b = search(_points(table["point"].combine_chunks()), table["linked"].to_numpy(), percent)
+        node, points = table["node"].to_numpy(), table["point"].to_pylist()
+        found = search(np.array([_folded(p) for p in points]), table["linked"].to_numpy(), percent)
+        a, b = _narrowed(points, *found, percent)
         return pa.table({"a": np.minimum(node[a], node[b]), "b": np.maximum(node[a], node[b])})
 
     found = rows.join(nodes.select("node", "point"), "node").groupBy("key", "meeting").applyInArrow(pairs, "a long, b long")
@@ -205,20 +277,13 @@ def similar_documents(docs: DataFrame, size: int = WORDS, percent: int = PERCENT
         .filter("n > 1").checkpoint()
     )
 
-    @F.arrow_udf("binary")
-    def whole_set(column: pa.Array) -> pa.Array:
-        hashes = _WordHashes()
-        return pa.array([shingles(t.as_py(), hashes, size).tobytes() for t in column], pa.binary())
-
-    met = nodes.join(members.select("node").distinct(), "node").select("node", "doc_id", "tag")
-    sets = texts.join(met, same_document(texts, met)).dropDuplicates(["node"]).select("node", whole_set("text").alias("set")).checkpoint()
-
     ends = members.select("node", F.explode(F.array("first", "last")).alias("end")).filter("node <> end")
-    near = _similar(ends.select(F.least("node", "end").alias("a"), F.greatest("node", "end").alias("b")).distinct(), nodes, sets, percent).checkpoint()
+    ends = ends.select(F.least("node", "end").alias("a"), F.greatest("node", "end").alias("b")).distinct()
+    near = _similar(_possible(ends, nodes, percent), nodes, texts, size, percent).checkpoint()
     roots = groups(near)
     # Up to three nodes on a key have all met.
     linked = members.filter("n > 3").select("key", "node").join(roots, "node", "left").select("key", "node", F.coalesce("root", "node").alias("linked"))
-    rest = _similar(_searched(linked, nodes, percent), nodes, sets, percent)
+    rest = _similar(_searched(linked, nodes, percent), nodes, texts, size, percent)
     roots = groups(near.union(rest))
 
     named = nodes.select(F.col("node").alias("n")).join(roots, F.col("n") == F.col("node"), "left").select("n", F.coalesce("root", "n").alias("root"))
