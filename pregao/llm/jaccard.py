@@ -31,6 +31,8 @@ from pregao.llm.simhash import groups
 WORDS, PERCENT = 5, 80
 #: Dimensions of the points; entries of the table of frequencies; points in a box; points in one search.
 GROUPS, BUCKETS, BOX, PART = 64, 1 << 18, 16, 16_384
+#: Dimensions of stored points: at least so many, and so many shingles for each at most.
+FINE, SHARE = 256, 8
 #: Bits by which most documents are passed over when sets are fetched.
 MARKS = 1 << 24
 
@@ -102,14 +104,17 @@ def _frequencies(texts: DataFrame, size: int) -> np.ndarray:
 
 
 def _point(found: np.ndarray) -> bytes:
-    """Counts of a set's shingles by group: ``GROUPS`` of them, doubled until there is one for 16 shingles or fewer."""
-    groups = GROUPS << max(0, (len(found) // (16 * GROUPS)).bit_length())
-    return np.bincount(((found >> np.uint64(40)) % groups).view(np.int64), minlength=groups).astype(np.uint16).tobytes()
+    """Counts of a set's shingles by group, in more groups for larger sets."""
+    groups, counts = FINE << max(0, (len(found) // (SHARE * FINE)).bit_length()), np.array([256])
+    while counts.max() > 255:
+        counts = np.bincount(((found >> np.uint64(40)) % groups).view(np.int64), minlength=groups)
+        groups *= 2
+    return counts.astype(np.uint8).tobytes()
 
 
 def _folded(point: bytes, groups: int = GROUPS) -> np.ndarray:
     """The same counts in fewer groups."""
-    return np.frombuffer(point, np.uint16).reshape(-1, groups).sum(0, dtype=np.uint32)
+    return np.frombuffer(point, np.uint8).reshape(-1, groups).sum(0, dtype=np.uint32)
 
 
 def _described(texts: DataFrame, frequencies: np.ndarray, size: int, percent: int) -> DataFrame:
@@ -138,14 +143,14 @@ def _may_link(a: np.ndarray, b: np.ndarray, size_a: np.ndarray, size_b: np.ndarr
 
 def _points_may_link(a: bytes, b: bytes, percent: int) -> bool:
     """The same for two stored points, in as many groups as both have."""
-    groups = min(len(a), len(b)) // 2
+    groups = min(len(a), len(b))
     a, b = _folded(a, groups), _folded(b, groups)
     return bool(_may_link(a, b, a.sum(), b.sum(), percent))
 
 
 def _narrowed(points: list[bytes], a: np.ndarray, b: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
     """Those pairs whose stored points may be similar, in as many groups as both have."""
-    width, keep = np.array([len(p) // 2 for p in points], int), np.zeros(len(a), bool)
+    width, keep = np.array([len(p) for p in points], int), np.zeros(len(a), bool)
     shared = np.minimum(width[a], width[b])
     for groups in np.unique(shared):
         table = np.zeros((len(points), groups), np.uint32)
