@@ -1,9 +1,10 @@
-"""Strict JSON reading that keeps numbers as they are written.
+"""Strict reading of stored API responses and storage notifications.
 
-Spark's JSON functions accept single quotes and text after the value, and
-spell numbers anew (``0.0005`` becomes ``5.0E-4``). Bodies are therefore
-checked once, in Arrow batches, and their numbers turned into text before the
-JSON functions take them apart.
+Spark's JSON functions accept single quotes and text after the value, spell
+numbers anew (``0.0005`` becomes ``5.0E-4``) and read a string that holds a list
+as that list. Bodies are therefore parsed once, in Arrow batches, into typed
+columns with what the jobs need. Strings are decoded, numbers keep their
+literal text, null is NULL, and anything nested deeper stays JSON text.
 """
 
 from __future__ import annotations
@@ -13,27 +14,84 @@ import json
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.pandas.types import from_arrow_type
+
+_TEXTS = pa.map_(pa.string(), pa.string())
+_RESPONSE = pa.struct([("header", _TEXTS), ("results", pa.list_(_TEXTS))])
+_NOTIFICATION = pa.list_(pa.struct([(name, pa.string()) for name in ("bucket", "object_key", "sequencer", "event_time")]))
 
 
 def _refuse(constant: str) -> None:
     raise ValueError(f"{constant} is not JSON")
 
 
-def strict_json_text(body: str | None) -> str | None:
-    """``body`` with each number as a string of its literal text; ``None`` if it is not valid JSON."""
+def parse_strict(body: str | None) -> tuple[bool, object]:
+    """Whether ``body`` is valid JSON throughout, and its value with numbers as their literal text."""
     try:
-        value = json.loads(body, parse_float=str, parse_int=str, parse_constant=_refuse)
-        return json.dumps(value, ensure_ascii=False).encode("utf-8", "replace").decode()
+        return True, json.loads(body, parse_float=str, parse_int=str, parse_constant=_refuse)
     except (TypeError, ValueError, RecursionError):
+        return False, None
+
+
+def _text(value: object) -> str | None:
+    if value is None:
+        return None
+    text = value if isinstance(value, str) else json.dumps(value, ensure_ascii=False, separators=(",", ":"))
+    return text.encode("utf-8", "replace").decode()
+
+
+def _texts(value: object) -> list[tuple[str, str | None]] | None:
+    """An object's keys and values as texts, in order; anything else is NULL."""
+    return [(_text(k), _text(v)) for k, v in value.items()] if isinstance(value, dict) else None
+
+
+def parse_response(body: str | None) -> dict | None:
+    """``header`` and ``results`` of a response; ``None`` if the body is not valid JSON.
+
+    ``results`` is NULL unless it is a list. An element that is not an object is
+    a NULL record.
+    """
+    valid, value = parse_strict(body)
+    if not valid:
         return None
+    value = value if isinstance(value, dict) else {}
+    results = value.get("results")
+    return {"header": _texts(value.get("header")), "results": list(map(_texts, results)) if isinstance(results, list) else None}
+
+
+def parse_notification(body: str | None) -> list[dict] | None:
+    """Bucket, key, sequencer and time of each record; ``None`` without a list of ``Records``.
+
+    Records are read one by one: an odd one has NULLs and spares the others.
+    """
+    value = parse_strict(body)[1]
+    records = value.get("Records") if isinstance(value, dict) else None
+    if not isinstance(records, list):
+        return None
+    inner = lambda x, name: x.get(name) if isinstance(x, dict) else None
+    found = []
+    for record in records:
+        s3 = inner(record, "s3")
+        fields = inner(inner(s3, "bucket"), "name"), inner(inner(s3, "object"), "key"), inner(inner(s3, "object"), "sequencer")
+        found.append(dict(zip(("bucket", "object_key", "sequencer", "event_time"), map(_text, (*fields, inner(record, "eventTime"))))))
+    return found
+
+
+@F.arrow_udf(from_arrow_type(_RESPONSE))
+def _response(bodies: pa.Array) -> pa.Array:
+    return pa.array(map(parse_response, bodies.to_pylist()), _RESPONSE)
+
+
+@F.arrow_udf(from_arrow_type(_NOTIFICATION))
+def _notification(bodies: pa.Array) -> pa.Array:
+    return pa.array(map(parse_notification, bodies.to_pylist()), _NOTIFICATION)
 
 
-@F.arrow_udf(StringType())
-def _strict(bodies: pa.Array) -> pa.Array:
-    return pa.array(map(strict_json_text, bodies.to_pylist()), pa.string())
+def response(col: str) -> Column:
+    """Column form of :func:`parse_response`."""
+    return _response(F.col(col))
 
 
-def strict_json(col: str) -> Column:
-    """Column form of :func:`strict_json_text`."""
-    return _strict(F.col(col))
+def notification(col: str) -> Column:
+    """Column form of :func:`parse_notification`."""
+    return _notification(F.col(col))

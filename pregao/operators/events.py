@@ -1,8 +1,7 @@
 """Storage notifications: which landed objects are raw Parquet, and launch decisions.
 
-Bodies are checked strictly and parsed with a fixed schema; every record field is text so an odd
-value type never voids the whole body. Record scans use higher-order array
-functions.
+Bodies are parsed strictly, record by record, so an odd record never voids the
+others. Record scans use higher-order array functions.
 """
 
 from __future__ import annotations
@@ -10,28 +9,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pregao.functions.json_text import strict_json
+from pregao.functions.json_text import notification
 
-EVENT_SCHEMA = (
-    "Records array<struct<eventName: string, eventTime: string, "
-    "s3: struct<bucket: struct<name: string>, object: struct<key: string, size: string, sequencer: string>>>>"
-)
 RAW_PREFIX = "data/"
 RAW_SUFFIX = ".parquet"
 
 
-def _records(col: str) -> Column:
-    return F.from_json(strict_json(col), EVENT_SCHEMA).getField("Records")
-
-
-def _key(rec: Column) -> Column:
-    return rec.getField("s3").getField("object").getField("key")
-
-
-def _bucket(rec: Column) -> Column:
-    return rec.getField("s3").getField("bucket").getField("name")
-
-
 def is_raw_object(key: Column, prefix: str = RAW_PREFIX, suffix: str = RAW_SUFFIX) -> Column:
     """Key under ``prefix`` ending in ``suffix``, case-sensitive, on the key as given."""
     return F.coalesce(key.startswith(prefix) & key.endswith(suffix), F.lit(False))
@@ -39,15 +22,8 @@ def is_raw_object(key: Column, prefix: str = RAW_PREFIX, suffix: str = RAW_SUFFI
 
 def landed_records(df: DataFrame, col: str = "body", id_col: str = "event_id") -> DataFrame:
     """Every notification record: (event id, 0-based position, bucket, key, sequencer)."""
-    exploded = df.select(id_col, F.posexplode(_records(col)).alias("position", "__r"))
-    r = F.col("__r")
-    return exploded.select(
-        id_col,
-        F.col("position").cast("int").alias("position"),
-        _bucket(r).alias("bucket"),
-        _key(r).alias("object_key"),
-        r.getField("s3").getField("object").getField("sequencer").alias("sequencer"),
-    )
+    exploded = df.select(id_col, F.posexplode(notification(col)).alias("position", "__r"))
+    return exploded.select(id_col, F.col("position").cast("int").alias("position"), "__r.bucket", "__r.object_key", "__r.sequencer")
 
 
 def filter_landed_objects(
@@ -69,19 +45,19 @@ def trigger_decisions(
     met before the first match lacks its bucket name or object key; else 200.
     The first matching record decides; an empty list is 200 and not launched.
     """
-    df, recs = df.select(id_col, _records(col).alias("__records")), F.col("__records")
-    matches = F.transform(recs, lambda r: is_raw_object(_key(r), prefix, suffix))
+    df, recs = df.select(id_col, notification(col).alias("__records")), F.col("__records")
+    matches = F.transform(recs, lambda r: is_raw_object(r.object_key, prefix, suffix))
     first = F.array_position(matches, True)
     scanned = F.when(first > 0, first - 1).otherwise(F.size(recs))
-    broken = F.filter(recs, lambda r, i: (i < scanned) & (_bucket(r).isNull() | _key(r).isNull()))
+    broken = F.filter(recs, lambda r, i: (i < scanned) & (r.bucket.isNull() | r.object_key.isNull()))
     status = F.when(recs.isNull() | (F.size(broken) > 0), F.lit(500)).otherwise(F.lit(200))
     chosen = F.when((status == 200) & (first > 0), F.element_at(recs, first.cast("int")))
     return df.select(
         id_col,
         status.cast("int").alias("status"),
         ((status == 200) & (first > 0)).alias("launched"),
-        _bucket(chosen).alias("bucket"),
-        _key(chosen).alias("object_key"),
+        chosen.getField("bucket").alias("bucket"),
+        chosen.getField("object_key").alias("object_key"),
         F.when(status == 200, F.size(recs)).cast("int").alias("records"),
     )
 

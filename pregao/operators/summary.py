@@ -1,10 +1,11 @@
 """Per-holding summary: the refinement job's one aggregation.
 
-The plan is a projection (parse weight and quantity), one ``groupBy().agg()``
-with map-side partial aggregation, then a projection that renames, adds the
-run calendar and classes. Only the key, weight, quantity and segment columns
-reach the scan. A hot key costs nothing extra: partial aggregation collapses
-it to one row per map task before the shuffle.
+The plan is a projection (parse weight and quantity), a hash aggregation by key
+and segment with map-side partial aggregation, a small one that merges its
+totals by key, then a projection that renames, adds the run calendar and
+classes. Only the key, weight, quantity and segment columns reach the scan. A
+hot key costs nothing extra: partial aggregation collapses it to one row per
+map task and segment before the shuffle.
 """
 
 from __future__ import annotations
@@ -40,6 +41,9 @@ MEASURES = (
 )
 
 
+SEGMENT = "__segment"
+
+
 def _q(name: str) -> Column:
     return F.col(f"`{name}`")
 
@@ -114,6 +118,39 @@ def _prepare(df: DataFrame, roles: Roles | None) -> tuple[DataFrame, tuple[str,
     return df.select(*cols), keys, has_segment
 
 
+def _totals(prepared: DataFrame, keys: tuple[str, ...], has_segment: bool) -> DataFrame:
+    by = [*keys, SEGMENT] if has_segment else list(keys)
+    return prepared.groupBy(*map(_q, by)).agg(
+        F.sum("__w").alias("__w_sum"), F.count("__w").alias("__w_n"), F.max("__w").alias("__w_max"), F.min("__w").alias("__w_min"),
+        F.sum("__q").alias("__q_sum"), F.count("__q").alias("__q_n"), F.count(F.lit(1)).alias("__n"),
+    )
+
+
+def holding_totals(df: DataFrame, by: tuple[str, ...] = (), roles: Roles | None = None) -> DataFrame:
+    """Totals that :func:`merge_totals` can add up later, per ``by``, group key and segment.
+
+    Rows collapse in a hash aggregation over fixed-width values, so no input
+    row is sorted, and the totals of any number of parts can be merged.
+    """
+    roles = roles or detect_roles(df.schema)
+    prepared, keys, has_segment = _prepare(df, Roles(roles.weight, roles.quantity, (*by, *roles.keys)))
+    return _totals(prepared, keys, has_segment)
+
+
+def merge_totals(totals: DataFrame, keys: tuple[str, ...]) -> DataFrame:
+    """The measures of each group from stored totals; also its smallest segment where totals have one.
+
+    Means are over all rows that had a value, not means of means.
+    """
+    mean = lambda total, n: F.sum(total) / F.nullif(F.sum(n), F.lit(0))
+    measures = (
+        F.sum("__w_sum"), mean("__w_sum", "__w_n"), F.sum("__n"), F.max("__w_max"), F.min("__w_min"),
+        F.sum("__q_sum"), mean("__q_sum", "__q_n"),
+    )
+    segment = [F.min(SEGMENT).alias(SEGMENT)] if SEGMENT in totals.columns else []
+    return totals.groupBy(*map(_q, keys)).agg(*(m.alias(name) for name, m in zip(MEASURES, measures)), *segment)
+
+
 def summarize_holdings(
     df: DataFrame,
     as_of: str | dt.datetime | Column | None = None,
@@ -133,24 +170,11 @@ def summarize_holdings(
         raise ValueError("on_error must be 'raise' or 'placeholder'")
     try:
         prepared, keys, has_segment = _prepare(df, roles)
-        aggs = [
-            F.sum("__w").alias("peso_total_carteira"),
-            F.avg("__w").alias("peso_medio_carteira"),
-            F.count(F.lit(1)).alias("quantidade_registros"),
-            F.max("__w").alias("participacao_maxima"),
-            F.min("__w").alias("participacao_minima"),
-            F.sum("__q").alias("quantidade_teorica_total"),
-            F.avg("__q").alias("quantidade_teorica_media"),
-        ]
-        measure_cols = list(MEASURES)
-        if has_segment:
-            aggs.append(F.min("__segment").alias("segmento"))
-            measure_cols.append("segmento")
-        elif "segmento" not in keys:
-            aggs.append(F.lit(NO_SEGMENT).alias("segmento"))
-            measure_cols.append("segmento")
-        grouped = prepared.groupBy(*[_q(k) for k in keys]).agg(*aggs)
-        return _finish(grouped, keys, measure_cols, as_of)
+        grouped = merge_totals(_totals(prepared, keys, has_segment), keys)
+        if "segmento" in keys:
+            return _finish(grouped, keys, list(MEASURES), as_of)
+        segment = F.col(SEGMENT) if has_segment else F.lit(NO_SEGMENT)
+        return _finish(grouped.withColumn("segmento", segment), keys, [*MEASURES, "segmento"], as_of)
     except (AnalysisException, KeyError, TypeError):
         if on_error == "raise":
             raise

@@ -105,3 +105,23 @@ def test_small_events(spark):
         4: (200, False, None, 0), 5: (500, False, None, None), 6: (500, False, None, None),
         7: (200, True, "data/z.parquet", 2), 8: (500, False, None, None),
     }
+
+
+def test_results_must_be_a_list(spark):
+    # Made-up responses whose results only look like a list, or hold odd elements.
+    rows = [(1, '{"results": "[{\\"cod\\": \\"A3\\"}]"}'), (2, '{"results": {"cod": "A3"}}'), (3, '{"results": [5, {"cod": {"x": [1.50, "é"]}}]}')]
+    df = spark.createDataFrame(rows, "payload_id bigint, payload string")
+    assert {r["payload_id"]: (r["status"], r["records"]) for r in payloads.payload_validation(df).collect()} == {
+        1: ("no_results", None), 2: ("no_results", None), 3: ("ok", 2),
+    }
+    assert [tuple(r) for r in payloads.explode_payloads(df).collect()] == [(3, 0, None), (3, 1, '{"x":["1.50","é"]}')]
+
+
+def test_odd_records_spare_the_others(spark):
+    # Made-up notifications that mix a matching record with odd ones.
+    good = '{"s3": {"bucket": {"name": "b"}, "object": {"key": "data/x.parquet"}}}'
+    rows = [(1, '{"Records": [%s, 5]}' % good), (2, '{"Records": ["x", %s]}' % good), (3, '{"Records": "[]"}'), (4, '{"Records": [{"s3": 1}, null]}')]
+    df = spark.createDataFrame(rows, "event_id bigint, body string")
+    got = {r["event_id"]: (r["status"], r["launched"], r["records"]) for r in events.trigger_decisions(df).collect()}
+    assert got == {1: (200, True, 2), 2: (500, False, None), 3: (500, False, None), 4: (500, False, None)}
+    assert sorted((r["event_id"], r["position"]) for r in events.filter_landed_objects(df).collect()) == [(1, 0), (2, 1)]

@@ -1,4 +1,4 @@
-"""Physical plans: one shuffle for the refinement, no Python, pruned scans."""
+"""Physical plans: input rows are summed before any shuffle or sort, without Python, over pruned scans."""
 
 from pregao.plans import reports
 from pregao.plans.refinement import refine_holdings
@@ -8,13 +8,16 @@ def _plan(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def test_refinement_has_one_exchange_and_no_python(spark, small_dir):
+def test_refinement_sums_rows_before_it_moves_or_sorts_them(spark, small_dir):
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:
         plan = _plan(refine_holdings(spark, small_dir))
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
-    assert plan.count("Exchange hashpartitioning") == 1
+    # One exchange for the totals by key and segment, one for those totals by key.
+    assert plan.count("Exchange hashpartitioning") == 2
+    on_input_rows = plan[plan.rindex("Exchange hashpartitioning") :]
+    assert "HashAggregate" in on_input_rows and "Sort" not in on_input_rows
     assert "Python" not in plan and "ArrowEval" not in plan
 
 

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from pregao.functions.json_text import strict_json_text
+from pregao.functions.json_text import parse_strict
 from pregao.plans import publish
 from pregao.sources.raw import read_raw, read_raw_widened, write_raw
 from pregao.sources.refined import read_refined
@@ -51,9 +51,9 @@ def test_small_days_are_one_file(spark, two_tickers, tmp_path):
 
 @pytest.mark.parametrize("body", ['{"a": 1} junk', "{'a': 1}", '{"a": NaN}', '{"a"', "", None])
 def test_bodies_that_are_not_json(body):
-    assert strict_json_text(body) is None
+    assert parse_strict(body) == (False, None)
 
 
 def test_numbers_keep_their_text():
-    assert strict_json_text('{"a": [0.0005, 12345678.5, 1.50, 1e3, 7], "b": null}') == '{"a": ["0.0005", "12345678.5", "1.50", "1e3", "7"], "b": null}'
-    assert strict_json_text("[]") == "[]"
+    assert parse_strict('{"a": [0.0005, 12345678.5, 1.50, 1e3, 7], "b": null}')[1] == {"a": ["0.0005", "12345678.5", "1.50", "1e3", "7"], "b": None}
+    assert parse_strict("[]") == (True, [])
