@@ -6,7 +6,7 @@ import os
 import duckdb
 import pytest
 
-from pregao.plans import refinement, reports, zones
+from pregao.plans import periods, refinement, reports, zones
 from tests.compare import diff_rows
 
 PAIRS = [
@@ -42,6 +42,7 @@ PAIRS = [
     (reports.portfolio_daily_return, reports.PORTFOLIO_RETURN_SQL),
     (reports.map_legacy_tickers, reports.LEGACY_TICKERS_SQL),
     (reports.approx_heavy_tickers, reports.HEAVY_TICKERS_SQL),
+    (periods.refine_periods, periods.PERIODS_SQL),
     (zones.stamp_ingest, zones.STAMPED_ROWS_SQL),
     (zones.ingest_prices, reports.COERCED_PRICES_SQL),
     (zones.write_refined_twice, zones.REFINED_TWICE_SQL),
