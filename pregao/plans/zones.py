@@ -17,6 +17,7 @@ from pregao.plans import ingest as ingest_jobs
 from pregao.plans import publish, reports
 from pregao.plans.refinement import EXAMPLE_AS_OF
 from pregao.sources.raw import append_raw, read_raw, write_raw
+from pregao.sources import file_index
 from pregao.sources import refined as refined_zone
 from pregao.sources.refined import read_refined, register_refined, write_refined
 from pregao.operators.summary import summarize_holdings
@@ -132,6 +133,21 @@ def refined_partition_inventory(spark: SparkSession, tables_dir: str) -> DataFra
     return publish.partition_inventory(_published_twice(spark, tables_dir)[0])
 
 
+def quarantine_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored responses without records, read back from the quarantine that a run leaves."""
+    path, payloads = scratch_path(spark, "quarantine"), load_table(spark, tables_dir, "portfolio_payloads")
+    ingest_jobs.quarantine_rejected(payloads, path)
+    return spark.read.parquet(path).drop("fetch_day")
+
+
+def trace_one_day_tickers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All rows of tickers that occur on one filing day only, from the files that an index names."""
+    root = scratch_path(spark, "trace")
+    write_raw(load_table(spark, tables_dir, "snapshot_rows"), f"{root}/raw")
+    wanted = file_index.one_day_values(spark, f"{root}/raw", f"{root}/index", "cod")
+    return file_index.rows_with(spark, f"{root}/raw", f"{root}/index", "cod", wanted).rows
+
+
 def payload_to_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored responses ingested, refined and published; the catalog table afterwards."""
     root = scratch_path(spark, "payload-catalog")
@@ -201,3 +217,6 @@ FROM g""".format(
     wc=_sql.weight_class_sql("peso_total_carteira"),
     qc=_sql.quantity_class_sql("quantidade_teorica_total"),
 )
+
+ONE_DAY_TICKERS_SQL = """SELECT * FROM snapshot_rows
+WHERE cod IN (SELECT cod FROM snapshot_rows GROUP BY cod HAVING count(DISTINCT data_particao) = 1)"""

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pregao.session import read_recorded
-from pregao.sources.raw import _DAY_IN_PATH, DAY_COLUMN, raw_schema, read_raw
+from pregao.sources.raw import DAY_COLUMN, DAY_IN_PATH, raw_schema, read_raw
 
 #: A day with no more bytes than this becomes one file.
 MOST_BYTES = 128 << 20
@@ -28,7 +28,7 @@ def data_files(spark: SparkSession, path: str) -> DataFrame:
     """``day``, ``file`` name and ``length`` of every Parquet file in the day folders; no file is opened."""
     found = (
         spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").option("recursiveFileLookup", "true").load(path)
-        .select(F.regexp_extract("path", _DAY_IN_PATH, 1).alias("day"), F.element_at(F.split("path", "/"), -1).alias("file"), "length")
+        .select(F.regexp_extract("path", DAY_IN_PATH, 1).alias("day"), F.element_at(F.split("path", "/"), -1).alias("file"), "length")
     )
     return found.where("day <> ''")
 

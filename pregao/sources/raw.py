@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 DAY_COLUMN = "data_particao"
-_DAY_IN_PATH = r"/data_particao=([^/]+)/"
+DAY_IN_PATH = r"/data_particao=([^/]+)/"
 
 
 def write_raw(df: DataFrame, path: str, day_col: str = DAY_COLUMN) -> None:
@@ -43,7 +43,7 @@ def append_raw(df: DataFrame, path: str, day_col: str = DAY_COLUMN) -> None:
     df.hint("rebalance", day_col).write.mode("append").option("compression", "snappy").partitionBy(day_col).parquet(path)
 
 
-def _with_text_day(schema: StructType, day_col: str) -> StructType:
+def with_text_day(schema: StructType, day_col: str) -> StructType:
     fields = [f for f in schema.fields if f.name != day_col]
     return StructType(fields + [StructField(day_col, StringType(), True)])
 
@@ -53,7 +53,7 @@ def raw_schema(spark: SparkSession, path: str, recursive: bool = False, day_col:
     reader = spark.read.option("pathGlobFilter", "*.parquet").option("mergeSchema", "true")
     if recursive:
         reader = reader.option("recursiveFileLookup", "true")
-    return _with_text_day(reader.parquet(path).schema, day_col)
+    return with_text_day(reader.parquet(path).schema, day_col)
 
 
 def read_raw(
@@ -82,7 +82,7 @@ def read_raw(
         .option("recursiveFileLookup", "true")
         .parquet(path)
     )
-    day = F.regexp_extract(F.col("_metadata.file_path"), _DAY_IN_PATH, 1)
+    day = F.regexp_extract(F.col("_metadata.file_path"), DAY_IN_PATH, 1)
     return df.withColumn(day_col, F.when(day != "", day))
 
 
@@ -122,7 +122,7 @@ def read_raw_widened(
     out: DataFrame | None = None
     for file_schema, members in groups.values():
         part = (
-            spark.read.schema(_with_text_day(file_schema, day_col))
+            spark.read.schema(with_text_day(file_schema, day_col))
             .option("basePath", path)
             .parquet(*members)
         )
