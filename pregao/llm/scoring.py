@@ -29,8 +29,8 @@ COMMON = 65_536
 KEPT = 300_000
 #: The token that ends each document.
 END = b""
-#: Pieces are scored by rank: log p = -log(rank + OFFSET) - log(sum over all pieces).
-OFFSET = 100
+#: Pieces are scored by rank, 1 / (rank + OFFSET), and share what the end of a text leaves them.
+OFFSET, ENDING = 100, 0.01
 
 
 def words(text: str) -> list[bytes]:
@@ -47,7 +47,7 @@ def key(word: bytes) -> int:
 def pieces(path: str) -> dict[bytes, float]:
     """Probability of each piece; beginnings of pieces that are none themselves have 0."""
     ranks = read_ranks(path)
-    total = sum(1 / (rank + OFFSET) for rank in ranks.values())
+    total = sum(1 / (rank + OFFSET) for rank in ranks.values()) / (1 - ENDING)
     table = {piece[:k]: 0.0 for piece in ranks for k in range(1, len(piece))}
     return table | {piece: 1 / (rank + OFFSET) / total for piece, rank in ranks.items()}
 
@@ -58,7 +58,7 @@ def lattice(word: bytes, table: dict[bytes, float]) -> float:
     The sums are kept relative to a power of ten that moves along, so long words don't underflow.
     """
     if word == END:
-        return 0.0
+        return math.log10(ENDING)
     text, power = b" " + word, 0
     ahead = [1.0] + [0.0] * len(text)
     for begin in range(len(text)):
@@ -99,6 +99,21 @@ def word_counts(docs: DataFrame) -> DataFrame:
     return texts.mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
 
 
+def frequent(counts: DataFrame, most: int = COMMON) -> dict[int, int]:
+    """The tokens with the highest counts: up to ``most``, whatever the number of texts or partitions.
+
+    A small histogram of counts shows from which count on there are so few.
+    """
+    step = F.floor(F.log2("n") * 8)
+    bound, held = None, 0
+    for r in sorted(counts.groupBy(step.alias("step")).agg(F.count("*").alias("size")).collect(), reverse=True):
+        held += r["size"]
+        if held > most:
+            break
+        bound = r["step"]
+    return {} if bound is None else {r["key"]: r["n"] for r in counts.filter(step >= bound).select("key", "n").collect()}
+
+
 def _doc_rows(batches: Iterator[pa.RecordBatch], common: dict[int, int], total: int, mass: float, path: str) -> Iterator[pa.RecordBatch]:
     """For each document a row with the sums over common words, and a row for each other distinct word."""
     table, seen, shift = pieces(path), {}, math.log10(total + mass)
@@ -151,8 +166,7 @@ def score(docs: DataFrame, training: DataFrame, path: str | None = None) -> Data
     counts = word_counts(training).checkpoint()
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     mass, path = 0.5 * (distinct + 1), rank_path(path)
-    common = {r["key"]: r["n"] for r in counts.orderBy(F.desc("n"), "key").limit(COMMON).collect()}
-    shared = docs.sparkSession.sparkContext.broadcast(common)
+    shared = docs.sparkSession.sparkContext.broadcast(frequent(counts))
     rows = identified(docs).mapInArrow(
         lambda batches: _doc_rows(batches, shared.value, total, mass, path),
         "key long, doc_id long, tag int, n long, chance double, tokens long, known long, base double, score double",
