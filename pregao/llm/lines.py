@@ -19,14 +19,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StringType
 
-from pregao.llm.corpus import bitmap, documents, identified, same_document, slices
+from pregao.llm.corpus import bitmap, documents, identified, same_document, slices, text_bytes
 
 #: Words for each edit that near lines may be apart; lines of fewer words must be equal.
 SHARE = 5
 #: Words of a line that is compared by its runs, and words in a run.
 LONG, RUN = 10, 3
-#: Bits of the filter for keys that several variants share; fuller filters spare less and lose nothing.
-FILTER = 1 << 25
+#: Bits of the filter for keys that several lines share; fuller filters spare less and lose nothing.
+FILTER = 1 << 26
+#: Runs that are counted together, occurrences that make a run frequent, lines in a part of a tile, and groups of words.
+RANGE, OFTEN, TILE, GROUPS = 2_000_000, 16, 1024, 64
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _BACK = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 
@@ -49,16 +51,18 @@ def _half_keys(words: list[bytes]) -> list[int]:
 
 
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A row for each line that has a word."""
-    kinds = [pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.list_(pa.int64())]
+    """A row for each line that has a word, with the text of those that are compared by variants."""
+    kinds = [pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.int32(), pa.list_(pa.int64()), pa.string()]
     for batch in slices(batches, "text"):
         rows = []
         for doc_id, tag, text in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "tag", "text"))):
             for number, line in enumerate(text.encode().split(b"\n")):
                 if words := line.split():
-                    rows.append((doc_id, tag, number, _hash(words), _half_keys(words) if SHARE <= len(words) <= LONG else []))
-        columns = list(zip(*rows)) or [[]] * 5
-        yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], ["doc_id", "tag", "line", "hash", "halves"])
+                    short = SHARE <= len(words) <= LONG
+                    rows.append((doc_id, tag, number, _hash(words), len(words), _half_keys(words) if short else [], line.decode() if short else None))
+        columns = list(zip(*rows)) or [[]] * 7
+        names = ["doc_id", "tag", "line", "hash", "size", "halves", "text"]
+        yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names)
 
 
 def _variants(batches: Iterator[pa.RecordBatch], shared: np.ndarray | None = None) -> Iterator[pa.RecordBatch]:
@@ -120,90 +124,170 @@ def _verified(a: pa.Array, b: pa.Array) -> pa.Array:
     return pa.array([near(x, y) for x, y in zip(a.to_pylist(), b.to_pylist())], pa.bool_())
 
 
-class _Hashes(dict):
-    """Hash of each word, worked out once."""
-
-    def __missing__(self, word: bytes) -> int:
-        if len(self) > 500_000:
-            self.clear()
-        found = self[word] = xxhash.xxh3_64_intdigest(word)
-        return found
-
-
-def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, list[list[bytes]]]]:
-    """Hashes of all runs in the long lines of each slice, where each line's begin, and the lines' words."""
-    known = _Hashes()
-    for batch in slices(batches, "text"):
-        lines = [w for text in batch.column("text").to_pylist() for x in text.encode().split(b"\n") if len(w := x.split()) >= LONG]
-        sizes = np.array([len(w) for w in lines], np.int64)
-        hashes = np.fromiter((known[x] for w in lines for x in w), np.uint64, int(sizes.sum()))
-        if not lines:
+def _words(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """Per slice its bytes, where its lines begin, and the line and hash of each word."""
+    powers = backs = np.ones(0, np.uint64)
+    for batch in slices(batches, "text", 1 << 19):
+        raw, offsets = text_bytes(batch.column("text"))
+        if not len(raw):
             continue
-        mixed = hashes[: len(hashes) - RUN + 1].copy()
-        for k in range(1, RUN):
-            mixed = (mixed ^ (mixed >> np.uint64(29))) * _STEP + hashes[k : len(hashes) - RUN + 1 + k]
-        mixed = (mixed ^ (mixed >> np.uint64(32))) * _STEP
-        mixed ^= mixed >> np.uint64(29)
-        inside = np.ones(len(hashes), bool)
-        for k in range(1, RUN):
-            inside[sizes.cumsum() - k] = False
-        yield mixed[inside[: len(mixed)]].view(np.int64), np.r_[0, (sizes - RUN + 1).cumsum()], lines
-
-
-def _rare_runs(docs: DataFrame) -> DataFrame:
-    """Rarest runs of long lines, as ``hash`` of the line and ``key``, as far as they occur elsewhere.
-
-    Near lines share one of these: ``e`` edits touch ``RUN * e`` runs at most, so of the
-    ``RUN * e + 1`` rarest runs of either line one is untouched if any order is common to all.
+        if len(powers) < len(raw):
+            powers, backs = (np.full(len(raw), x, np.uint64).cumprod(dtype=np.uint64) for x in (_STEP, _BACK))
+        opens = np.r_[True, raw[:-1] == 10, True]
+        opens[offsets] = True
+        filled = np.r_[False, (raw != 32) & (raw - np.uint8(9) > 4), False]
+        begin = np.flatnonzero(filled[1:-1] & (opens[:-1] | ~filled[:-2]))
+        end = np.flatnonzero(filled[1:-1] & (opens[1:] | ~filled[2:])) + 1
+        sums = np.r_[np.uint64(0), (raw * powers[: len(raw)]).cumsum(dtype=np.uint64)]
+        hashes = _mixed((sums[end] - sums[begin]) * backs[begin] + (end - begin).astype(np.uint64))
+        lines = np.flatnonzero(opens)
+        yield raw, lines, np.searchsorted(lines, begin, "right") - 1, hashes
+
+
+def _mixed(hashes: np.ndarray) -> np.ndarray:
+    hashes = (hashes ^ (hashes >> np.uint64(32))) * _STEP
+    return hashes ^ (hashes >> np.uint64(29))
+
+
+def _runs(line: np.ndarray, hashes: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Line and hash of each run of ``RUN`` words in the long lines."""
+    count = max(len(hashes) - RUN + 1, 0)
+    mixed = hashes[:count]
+    for k in range(1, RUN):
+        mixed = _mixed(mixed + hashes[k : count + k])
+    inside = (line[:count] == line[RUN - 1 :]) & (sizes[line[:count]] >= LONG)
+    return line[:count][inside], mixed[inside]
+
+
+def _repeated_runs(docs: DataFrame, n_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """Bitmaps of the runs that occur at least twice, and of those that occur ``OFTEN`` times.
+
+    Tasks send their runs as sorted numbers, of which only the differences are
+    stored. The numbers are split into ranges of about ``RANGE`` each.
     """
-    def every(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for runs, _, _ in _runs(batches):
-            yield pa.RecordBatch.from_arrays([pa.array(runs)], ["key"])
+    bits = min(max(n_words // RANGE, 1).bit_length(), 20)
+    width = FILTER.bit_length() - 1 - bits
 
-    often = docs.mapInArrow(every, "key long").groupBy("key").agg(F.count("*").alias("n")).filter("n > 1").checkpoint()
-    shared = np.frombuffer(bitmap(often.select(F.col("key").alias("hash")), FILTER), np.uint8)
-
-    def repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for runs, begins, lines in _runs(batches):
-            hit = (shared[(runs & FILTER - 1) >> 3] >> (runs & 7).astype(np.uint8)) & 1 == 1
-            before = np.r_[0, hit.cumsum()]
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def packed(held: list[np.ndarray]) -> pa.RecordBatch:
+            runs = np.sort(np.concatenate(held))
+            ends = np.searchsorted(runs >> np.uint64(64 - bits), np.arange(1 << bits, dtype=np.uint64), "right")
             rows = []
-            for k, words in enumerate(lines):
-                begin, end, most = begins[k], begins[k + 1], RUN * (len(words) // SHARE) + 1
-                # a line with enough runs of its own has no near line
-                if end - begin - (before[end] - before[begin]) < most:
-                    rows.append((_hash(words), int(end - begin), most, runs[begin:end][hit[begin:end]]))
-            columns = list(zip(*rows)) or [[]] * 4
-            kinds = [pa.int64(), pa.int32(), pa.int32(), pa.list_(pa.int64())]
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds)], ["hash", "size", "most", "keys"])
-
-    lines = docs.mapInArrow(repeated, "hash long, size int, most int, keys array<long>").dropDuplicates(["hash"])
-    found = lines.select("hash", "size", "most", F.explode("keys").alias("key")).join(often, "key")
-    runs = found.groupBy("hash", "size", "most").agg(F.sort_array(F.collect_list(F.struct("n", "key"))).alias("runs"))
-    wanted = F.greatest(F.col("most") - (F.col("size") - F.size("runs")), F.lit(0))
-    return runs.select("hash", F.explode(F.slice(F.array_distinct("runs"), F.lit(1), wanted)).alias("run")).select("hash", "run.key")
+            for part, some in enumerate(np.split((runs >> np.uint64(32 - bits)).astype(np.uint32), ends[:-1])):
+                if len(some):  # equal bytes of all steps side by side compress well
+                    rows.append((part, np.diff(some, prepend=np.uint32(0)).view(np.uint8).reshape(-1, 4).T.tobytes()))
+            parts, steps = zip(*rows)
+            return pa.RecordBatch.from_arrays([pa.array(parts, pa.int32()), pa.array(steps, pa.binary())], ["part", "steps"])
+
+        held, size = [], 0
+        for _, lines, line, hashes in _words(batches):
+            held.append(_runs(line, hashes, np.bincount(line, minlength=len(lines)))[1])
+            size += len(held[-1])
+            if size > 2 * RANGE:
+                yield packed(held)
+                held, size = [], 0
+        if size:
+            yield packed(held)
+
+    def count(table: pa.Table) -> pa.Table:
+        steps = [np.frombuffer(x, np.uint8).reshape(4, -1).T.copy().view(np.uint32).ravel() for x in table["steps"].to_pylist()]
+        runs, found = np.sort(np.concatenate([x.cumsum(dtype=np.uint32) for x in steps])), []
+        for least in (2, OFTEN):
+            flags = np.zeros(1 << width, bool)
+            flags[runs[least - 1 :][runs[least - 1 :] == runs[: max(len(runs) - least + 1, 0)]] >> np.uint32(32 - width)] = True
+            found.append([np.packbits(flags, bitorder="little").tobytes()])
+        return pa.table({"part": table["part"][:1], "twice": pa.array(found[0], pa.binary()), "often": pa.array(found[1], pa.binary())})
+
+    sent = docs.mapInArrow(send, "part int, steps binary")
+    parts = {r["part"]: r for r in sent.groupBy("part").applyInArrow(count, "part int, twice binary, often binary").collect()}
+    none = {"twice": bytes(1 << width >> 3), "often": bytes(1 << width >> 3)}
+    return tuple(np.frombuffer(b"".join(bytes(parts.get(k, none)[c]) for k in range(1 << bits)), np.uint8) for c in ("twice", "often"))
+
+
+def _likely_lines(docs: DataFrame, n_words: int) -> DataFrame:
+    """Long lines that may have a near line: ``hash``, ``size``, ``counts``, ``keys`` and ``text``.
+
+    ``e`` edits touch ``RUN * e`` runs at most, so of the ``RUN * e + 1`` first runs of
+    either line, in an order common to all, one is untouched. Runs that occur once come
+    first in that order and frequent ones last; only the others of these runs are ``keys``.
+    ``counts`` has the number of words in each of ``GROUPS`` groups.
+    """
+    twice, often = _repeated_runs(docs, n_words)
+
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def has(bits: np.ndarray, runs: np.ndarray) -> np.ndarray:
+            at = (runs >> np.uint64(65 - FILTER.bit_length())).astype(np.int64)
+            return (bits[at >> 3] >> (at & 7).astype(np.uint8)) & 1 == 1
+
+        seen = set()
+        for raw, lines, line, hashes in _words(batches):
+            sizes = np.bincount(line, minlength=len(lines))
+            at, runs = _runs(line, hashes, sizes)
+            hit = has(twice, runs)
+            wanted = RUN * (sizes // SHARE) + 1 - np.bincount(at[~hit], minlength=len(lines))
+            at, runs, rows = at[hit], runs[hit], []
+            for k in np.flatnonzero((wanted > 0) & (np.bincount(at, minlength=len(lines)) > 0)):
+                text = raw[lines[k] : lines[k + 1]].tobytes()
+                name = _hash(text.split())
+                if name in seen:
+                    continue
+                seen.add(name)
+                own = np.unique(runs[np.searchsorted(at, k) : np.searchsorted(at, k, "right")])
+                own = own[np.argsort(has(often, own), kind="stable")][: wanted[k]]
+                words = hashes[np.searchsorted(line, k) : np.searchsorted(line, k, "right")]
+                counts = np.minimum(np.bincount((words % np.uint64(GROUPS)).astype(np.int64), minlength=GROUPS), 255)
+                rows.append((name, int(sizes[k]), counts.astype(np.uint8).tobytes(), own.view(np.int64), text.rstrip(b"\n").decode()))
+            if len(seen) > 500_000:
+                seen.clear()
+            columns = list(zip(*rows)) or [[]] * 5
+            kinds = [pa.int64(), pa.int32(), pa.binary(), pa.list_(pa.int64()), pa.string()]
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds)], ["hash", "size", "counts", "keys", "text"])
+
+    return docs.mapInArrow(pick, "hash long, size int, counts binary, keys array<long>, text string").dropDuplicates(["hash"])
+
+
+def _close_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pairs of an open line and any other of its tile whose word counts allow them to be near."""
+    for batch in batches:
+        found = [np.empty((2, 0), np.int64)]
+        for tile in batch.column("tile"):
+            rows = tile.values
+            hashes, sizes, still = (rows.field(c).to_numpy(zero_copy_only=False) for c in ("hash", "size", "open"))
+            counts = np.frombuffer(b"".join(rows.field("counts").to_pylist()), np.uint8).reshape(-1, GROUPS).astype(np.int16)
+            for k in np.flatnonzero(still):
+                apart = counts - counts[k]
+                most = np.minimum(sizes, sizes[k]) // SHARE
+                less = np.minimum(apart, 0).sum(1)
+                near = np.flatnonzero((np.maximum(apart.sum(1) - less, -less) <= most) & (hashes != hashes[k]))
+                found.append(np.stack([np.full(len(near), hashes[k]), hashes[near]]))
+        pairs = np.unique(np.concatenate(found, axis=1), axis=1)
+        yield pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1])], ["hash", "other"])
 
 
 def _near_long_lines(docs: DataFrame, first: DataFrame) -> DataFrame:
     """Long lines that are near an earlier one, as ``doc_id``, ``tag`` and ``line``."""
-    own = F.struct("doc_id", "tag", "line")
-    runs = _rare_runs(docs).join(first, "hash").select("key", own.alias("own")).checkpoint()
-    texts = _texts(docs, runs.select("own.*").distinct()).select(own.alias("own"), "text").checkpoint()
-    a, b = texts.withColumnRenamed("text", "a"), texts.select(F.col("own").alias("other"), F.col("text").alias("b"))
-    verified = lambda pairs: pairs.filter("other < own").select("own", "other").distinct().join(a, "own").join(b, "other").filter(_verified("a", "b")).select("own").distinct()
-    # most copies are near the first line with their run; only the others are compared with all
-    gone = verified(runs.join(runs.groupBy("key").agg(F.min("own").alias("other")), "key")).checkpoint()
-    rest = runs.join(gone, "own", "left_anti").join(runs.select("key", F.col("own").alias("other")), "key")
-    return gone.unionByName(verified(rest)).select("own.*")
-
-
-def _texts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The text of the lines in ``wanted``."""
-    numbers = wanted.groupBy("doc_id", "tag").agg(F.collect_set("line").alias("numbers"))
-    rows = docs.join(numbers, same_document(docs, numbers)).select(docs["doc_id"], docs["tag"], "text", "numbers")
-    rows = rows.dropDuplicates(["doc_id", "tag"])
-    lines = rows.select("doc_id", "tag", F.split("text", "\n").alias("lines"), F.explode("numbers").alias("line"))
-    return lines.select("doc_id", "tag", "line", F.get("lines", F.col("line")).alias("text"))
+    n_words = first.agg(F.sum("size")).first()[0] or 0
+    place = first.select("hash", F.struct("doc_id", "tag", "line").alias("own"))
+    lines = _likely_lines(docs, n_words).join(place, "hash").checkpoint()
+    a = lines.select("hash", "own", F.col("text").alias("a"))
+    b = lines.select(F.col("hash").alias("other"), F.col("own").alias("earlier"), F.col("text").alias("b"))
+    verified = lambda pairs: pairs.join(a, "hash").join(b, "other").filter("earlier < own").filter(_verified("a", "b")).select("hash", "own").distinct()
+
+    runs = lines.select("hash", "own", F.explode("keys").alias("key"))
+    keys = runs.groupBy("key").agg(F.min(F.struct("own", "hash")).alias("least"), F.count("*").alias("n")).filter("n > 1")
+    keys = keys.select("key", "n", F.col("least.hash").alias("other")).checkpoint()
+    # most copies are near the first line with most of their runs; only the others are compared with all
+    votes = runs.join(keys, "key").filter("other != hash").groupBy("hash", "other").agg(F.count("*").alias("votes"))
+    gone = verified(votes.groupBy("hash").agg(F.max_by("other", "votes").alias("other"))).checkpoint()
+    still = lines.join(gone.select("hash", F.lit(False).alias("open")), "hash", "left").withColumn("open", F.coalesce("open", F.lit(True)))
+    still = still.select(F.explode("keys").alias("key"), F.struct("hash", "size", "open", "counts").alias("member"))
+    wanted = still.filter("member.open").select("key").distinct().join(keys, "key")
+    # the lines of a frequent run are dealt out in parts, and each pair of parts is a tile of its own
+    parts = F.ceil(F.col("n") / TILE).cast("int")
+    dealt = still.join(wanted, "key").select("key", "member", F.pmod("member.hash", parts).cast("int").alias("part"), F.explode(F.sequence(F.lit(0), parts - 1)).alias("k"))
+    tiles = dealt.groupBy("key", F.least("part", "k").alias("x"), F.greatest("part", "k").alias("y")).agg(F.collect_list("member").alias("tile"))
+    pairs = tiles.select("tile").mapInArrow(_close_counts, "hash long, other long").distinct()
+    return gone.unionByName(verified(pairs)).select("own.*")
 
 
 def first_lines(docs: DataFrame) -> DataFrame:
@@ -214,15 +298,15 @@ def first_lines(docs: DataFrame) -> DataFrame:
     line counts even if it goes itself.
     """
     docs = identified(docs)
-    place = F.struct("doc_id", "tag", "line", "halves")
-    lines = docs.mapInArrow(_describe, "doc_id long, tag int, line int, hash long, halves array<long>")
+    place = F.struct("doc_id", "tag", "line", "size", "halves", "text")
+    lines = docs.mapInArrow(_describe, "doc_id long, tag int, line int, hash long, size int, halves array<long>, text string")
     first = lines.groupBy("hash").agg(F.min(place).alias("at")).select("hash", "at.*").checkpoint()
     # lines none of whose halves occurs elsewhere have no near line, and need no variants
     halves = first.select("hash", F.explode("halves").alias("half"))
     shared = halves.groupBy("half").agg(F.count("*").alias("n"), F.min("hash").alias("hash"))
     alone = shared.filter("n = 1").groupBy("hash").agg(F.count("*").alias("n")).filter("n = 4")
     near = first.filter(F.size("halves") > 0).join(alone, "hash", "left_anti")
-    texts = _texts(docs, near).checkpoint()
+    texts = near.select("doc_id", "tag", "line", "text").checkpoint()
     own = F.struct("doc_id", "tag", "line").alias("own")
     keyed = lambda column, role: F.transform(column, lambda k: F.struct(F.lit(role).alias("role"), k.alias("key")))
 
@@ -279,9 +363,7 @@ def document_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document the number of lines with words, how many go, and the numbers of those that stay."""
     docs = documents(spark, tables_dir)
     kept = kept_lines(docs)
-    counts = identified(docs).select(
-        "doc_id", "tag", F.size(F.filter(F.split("text", "\n"), lambda x: x.rlike(r"[^ \t-\r]"))).alias("n_lines")
-    )
+    counts = identified(docs).select("doc_id", "tag", F.regexp_count("text", F.lit(r"[^ \t-\r][^\n]*")).alias("n_lines"))
     stay = F.coalesce(kept["kept"], F.expr("array()").cast("array<int>"))
     return counts.join(kept, same_document(counts, kept), "left").select(
         counts["doc_id"], "n_lines", (F.col("n_lines") - F.size(stay)).alias("n_removed"), stay.alias("kept_lines")
