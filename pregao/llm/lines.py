@@ -124,8 +124,8 @@ def _verified(a: pa.Array, b: pa.Array) -> pa.Array:
     return pa.array([near(x, y) for x, y in zip(a.to_pylist(), b.to_pylist())], pa.bool_())
 
 
-def _words(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-    """Per slice its bytes, where its lines begin, and the line and hash of each word."""
+def _words(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray, np.ndarray]]:
+    """Slices of the texts with the places where their lines begin, and the line and hash of each word."""
     powers = backs = np.ones(0, np.uint64)
     for batch in slices(batches, "text", 1 << 19):
         raw, offsets = text_bytes(batch.column("text"))
@@ -141,7 +141,7 @@ def _words(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.n
         sums = np.r_[np.uint64(0), (raw * powers[: len(raw)]).cumsum(dtype=np.uint64)]
         hashes = _mixed((sums[end] - sums[begin]) * backs[begin] + (end - begin).astype(np.uint64))
         lines = np.flatnonzero(opens)
-        yield raw, lines, np.searchsorted(lines, begin, "right") - 1, hashes
+        yield batch, lines, np.searchsorted(lines, begin, "right") - 1, hashes
 
 
 def _mixed(hashes: np.ndarray) -> np.ndarray:
@@ -205,12 +205,12 @@ def _repeated_runs(docs: DataFrame, n_words: int) -> tuple[np.ndarray, np.ndarra
 
 
 def _likely_lines(docs: DataFrame, n_words: int) -> DataFrame:
-    """Long lines that may have a near line: ``hash``, ``size``, ``counts``, ``keys`` and ``text``.
+    """Long lines that may have a near line: ``hash``, ``own``, ``size``, ``counts``, ``keys`` and ``text``.
 
     ``e`` edits touch ``RUN * e`` runs at most, so of the ``RUN * e + 1`` first runs of
     either line, in an order common to all, one is untouched. Runs that occur once come
     first in that order and frequent ones last; only the others of these runs are ``keys``.
-    ``counts`` has the number of words in each of ``GROUPS`` groups.
+    ``counts`` has the number of words in each of ``GROUPS`` groups, ``own`` the first place of the line.
     """
     twice, often = _repeated_runs(docs, n_words)
 
@@ -219,8 +219,9 @@ def _likely_lines(docs: DataFrame, n_words: int) -> DataFrame:
             at = (runs >> np.uint64(65 - FILTER.bit_length())).astype(np.int64)
             return (bits[at >> 3] >> (at & 7).astype(np.uint8)) & 1 == 1
 
-        seen = set()
-        for raw, lines, line, hashes in _words(batches):
+        for batch, lines, line, hashes in _words(batches):
+            raw, offsets = text_bytes(batch.column("text"))
+            ids, tags = batch.column("doc_id").to_pylist(), batch.column("tag").to_pylist()
             sizes = np.bincount(line, minlength=len(lines))
             at, runs = _runs(line, hashes, sizes)
             hit = has(twice, runs)
@@ -228,38 +229,41 @@ def _likely_lines(docs: DataFrame, n_words: int) -> DataFrame:
             at, runs, rows = at[hit], runs[hit], []
             for k in np.flatnonzero((wanted > 0) & (np.bincount(at, minlength=len(lines)) > 0)):
                 text = raw[lines[k] : lines[k + 1]].tobytes()
-                name = _hash(text.split())
-                if name in seen:
-                    continue
-                seen.add(name)
+                row = int(np.searchsorted(offsets, lines[k], "right")) - 1
+                place = ids[row], tags[row], int(k - np.searchsorted(lines, offsets[row]))
                 own = np.unique(runs[np.searchsorted(at, k) : np.searchsorted(at, k, "right")])
                 own = own[np.argsort(has(often, own), kind="stable")][: wanted[k]]
                 words = hashes[np.searchsorted(line, k) : np.searchsorted(line, k, "right")]
                 counts = np.minimum(np.bincount((words % np.uint64(GROUPS)).astype(np.int64), minlength=GROUPS), 255)
-                rows.append((name, int(sizes[k]), counts.astype(np.uint8).tobytes(), own.view(np.int64), text.rstrip(b"\n").decode()))
-            if len(seen) > 500_000:
-                seen.clear()
-            columns = list(zip(*rows)) or [[]] * 5
-            kinds = [pa.int64(), pa.int32(), pa.binary(), pa.list_(pa.int64()), pa.string()]
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds)], ["hash", "size", "counts", "keys", "text"])
+                rows.append((_hash(text.split()), *place, int(sizes[k]), counts.astype(np.uint8).tobytes(), own.view(np.int64), text.rstrip(b"\n").decode()))
+            columns = list(zip(*rows)) or [[]] * 8
+            kinds = [pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int32(), pa.binary(), pa.list_(pa.int64()), pa.string()]
+            names = ["hash", "doc_id", "tag", "line", "size", "counts", "keys", "text"]
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds)], names)
 
-    return docs.mapInArrow(pick, "hash long, size int, counts binary, keys array<long>, text string").dropDuplicates(["hash"])
+    schema = "hash long, doc_id long, tag int, line int, size int, counts binary, keys array<long>, text string"
+    first = F.min(F.struct(F.struct("doc_id", "tag", "line").alias("own"), "size", "counts", "keys", "text"))
+    return docs.mapInArrow(pick, schema).groupBy("hash").agg(first.alias("first")).select("hash", "first.*")
 
 
 def _close_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs of an open line and any other of its tile whose word counts allow them to be near."""
+    """Pairs of an open line and an earlier one of its tile, if their word counts allow them to be near."""
     for batch in batches:
         found = [np.empty((2, 0), np.int64)]
         for tile in batch.column("tile"):
             rows = tile.values
-            hashes, sizes, still = (rows.field(c).to_numpy(zero_copy_only=False) for c in ("hash", "size", "open"))
-            counts = np.frombuffer(b"".join(rows.field("counts").to_pylist()), np.uint8).reshape(-1, GROUPS).astype(np.int16)
+            columns = [rows.field(c).to_numpy(zero_copy_only=False) for c in ("document", "hash", "size", "open")]
+            order = np.argsort(columns[0], kind="stable")
+            document, hashes, sizes, still = (c[order] for c in columns)
+            counts = np.frombuffer(b"".join(rows.field("counts").to_pylist()), np.uint8).reshape(-1, GROUPS)[order].astype(np.int16)
+            until = np.searchsorted(document, document, "right")
             for k in np.flatnonzero(still):
-                apart = counts - counts[k]
-                most = np.minimum(sizes, sizes[k]) // SHARE
+                most = np.minimum(sizes[: until[k]], sizes[k]) // SHARE
+                alike = np.flatnonzero((abs(sizes[: until[k]] - sizes[k]) <= most) & (hashes[: until[k]] != hashes[k]))
+                apart = counts[alike] - counts[k]
                 less = np.minimum(apart, 0).sum(1)
-                near = np.flatnonzero((np.maximum(apart.sum(1) - less, -less) <= most) & (hashes != hashes[k]))
-                found.append(np.stack([np.full(len(near), hashes[k]), hashes[near]]))
+                alike = alike[np.maximum(apart.sum(1) - less, -less) <= most[alike]]
+                found.append(np.stack([np.full(len(alike), hashes[k]), hashes[alike]]))
         pairs = np.unique(np.concatenate(found, axis=1), axis=1)
         yield pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1])], ["hash", "other"])
 
@@ -267,8 +271,7 @@ def _close_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 def _near_long_lines(docs: DataFrame, first: DataFrame) -> DataFrame:
     """Long lines that are near an earlier one, as ``doc_id``, ``tag`` and ``line``."""
     n_words = first.agg(F.sum("size")).first()[0] or 0
-    place = first.select("hash", F.struct("doc_id", "tag", "line").alias("own"))
-    lines = _likely_lines(docs, n_words).join(place, "hash").checkpoint()
+    lines = _likely_lines(docs, n_words).checkpoint()
     a = lines.select("hash", "own", F.col("text").alias("a"))
     b = lines.select(F.col("hash").alias("other"), F.col("own").alias("earlier"), F.col("text").alias("b"))
     verified = lambda pairs: pairs.join(a, "hash").join(b, "other").filter("earlier < own").filter(_verified("a", "b")).select("hash", "own").distinct()
@@ -279,12 +282,17 @@ def _near_long_lines(docs: DataFrame, first: DataFrame) -> DataFrame:
     # most copies are near the first line with most of their runs; only the others are compared with all
     votes = runs.join(keys, "key").filter("other != hash").groupBy("hash", "other").agg(F.count("*").alias("votes"))
     gone = verified(votes.groupBy("hash").agg(F.max_by("other", "votes").alias("other"))).checkpoint()
-    still = lines.join(gone.select("hash", F.lit(False).alias("open")), "hash", "left").withColumn("open", F.coalesce("open", F.lit(True)))
-    still = still.select(F.explode("keys").alias("key"), F.struct("hash", "size", "open", "counts").alias("member"))
-    wanted = still.filter("member.open").select("key").distinct().join(keys, "key")
+    # a line is open under a run if an earlier one has the run as well
+    later = runs.join(keys, "key").filter("other != hash").join(gone, "hash", "left_anti").select("hash", "key", F.lit(True).alias("open"))
+    later = later.checkpoint()
+    wanted = later.select("key").distinct().join(keys, "key").select("key", "n")
+    document = F.coalesce("own.doc_id", F.lit(-(1 << 63))).alias("document")
+    members = runs.join(wanted, "key").join(later, ["key", "hash"], "left").select("key", "n", "hash", F.coalesce("open", F.lit(False)).alias("open"))
+    members = members.join(lines.select("hash", document, "size", "counts"), "hash")
     # the lines of a frequent run are dealt out in parts, and each pair of parts is a tile of its own
     parts = F.ceil(F.col("n") / TILE).cast("int")
-    dealt = still.join(wanted, "key").select("key", "member", F.pmod("member.hash", parts).cast("int").alias("part"), F.explode(F.sequence(F.lit(0), parts - 1)).alias("k"))
+    member = F.struct("document", "hash", "size", "open", "counts").alias("member")
+    dealt = members.select("key", member, F.pmod("hash", parts).cast("int").alias("part"), F.explode(F.sequence(F.lit(0), parts - 1)).alias("k"))
     tiles = dealt.groupBy("key", F.least("part", "k").alias("x"), F.greatest("part", "k").alias("y")).agg(F.collect_list("member").alias("tile"))
     pairs = tiles.select("tile").mapInArrow(_close_counts, "hash long, other long").distinct()
     return gone.unionByName(verified(pairs)).select("own.*")
