@@ -276,11 +276,14 @@ def _near_long_lines(docs: DataFrame, first: DataFrame) -> DataFrame:
     b = lines.select(F.col("hash").alias("other"), F.col("own").alias("earlier"), F.col("text").alias("b"))
     verified = lambda pairs: pairs.join(a, "hash").join(b, "other").filter("earlier < own").filter(_verified("a", "b")).select("hash", "own").distinct()
 
-    runs = lines.select("hash", "own", F.explode("keys").alias("key"))
-    keys = runs.groupBy("key").agg(F.min(F.struct("own", "hash")).alias("least"), F.count("*").alias("n")).filter("n > 1")
+    length = F.floor(F.log(1 + 1 / SHARE, "size")).cast("int").alias("length")
+    runs = lines.select("hash", "own", length, F.explode("keys").alias("key"))
+    leaders = runs.groupBy("key", "length").agg(F.min(F.struct("own", "hash")).alias("least"), F.count("*").alias("n")).checkpoint()
+    keys = leaders.groupBy("key").agg(F.min("least").alias("least"), F.sum("n").alias("n")).filter("n > 1")
     keys = keys.select("key", "n", F.col("least.hash").alias("other")).checkpoint()
-    # most copies are near the first line with most of their runs; only the others are compared with all
-    votes = runs.join(keys, "key").filter("other != hash").groupBy("hash", "other").agg(F.count("*").alias("votes"))
+    # most copies are near the first line of like length with most of their runs; only the others are compared with all
+    leaders = leaders.filter("n > 1").select("key", "length", F.col("least.hash").alias("other"))
+    votes = runs.join(leaders, ["key", "length"]).filter("other != hash").groupBy("hash", "other").agg(F.count("*").alias("votes"))
     gone = verified(votes.groupBy("hash").agg(F.max_by("other", "votes").alias("other"))).checkpoint()
     # a line is open under a run if an earlier one has the run as well
     later = runs.join(keys, "key").filter("other != hash").join(gone, "hash", "left_anti").select("hash", "key", F.lit(True).alias("open"))
