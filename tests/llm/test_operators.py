@@ -219,6 +219,22 @@ def test_held_out_languages(spark, small_dir):
     assert sum(r["lang"] == r["lang_pred"] for r in got) >= 0.9 * len(got)
 
 
+def test_near_lines_that_share_a_passage(spark, monkeypatch):
+    monkeypatch.setattr(lines, "TILE", 3)  # so that a few lines fill several tiles
+    random.seed(8)
+    passage = [f"p{k}" for k in range(20)]
+    texts = [" ".join(passage)]
+    for k in range(12):
+        line = passage + [f"w{k}-{j}" for j in range(15)]
+        texts.append(" ".join(line))
+        line[random.randrange(35)] = "other"
+        texts.append(" ".join(line[2:]))
+    random.shuffle(texts)
+    stay = [k for k, a in enumerate(texts) if not any(lines.near(a, b) for b in texts[:k])]
+    assert len(stay) == 13
+    assert [k for k, in rows(lines.first_lines(frame(spark, texts)), "doc_id")] == stay
+
+
 def test_archive_faults(spark):
     pages = spark.createDataFrame([(k, f"u{k}", f"page {k}" * 50) for k in range(2500)], "page_id long, url string, html string")
     whole = fixity.manifest(pages)
