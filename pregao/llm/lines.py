@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StringType
 
 from pregao.llm.corpus import bitmap, documents, identified, same_document, slices, text_bytes
+from pregao.session import settled, short_lived_shuffles
 
 #: Words for each edit that near lines may be apart; lines of fewer words must be equal.
 SHARE = 5
@@ -204,13 +205,13 @@ def _repeated_runs(docs: DataFrame, n_words: int) -> tuple[np.ndarray, np.ndarra
     return tuple(np.frombuffer(b"".join(bytes(parts.get(k, none)[c]) for k in range(1 << bits)), np.uint8) for c in ("twice", "often"))
 
 
-def _likely_lines(docs: DataFrame, n_words: int) -> DataFrame:
-    """Long lines that may have a near line: ``hash``, ``own``, ``size``, ``counts``, ``keys`` and ``text``.
+def _likely_lines(docs: DataFrame, order: DataFrame, n_words: int) -> DataFrame:
+    """Long lines that may have a near line: ``rank``, ``size``, ``counts``, ``keys`` and ``text``.
 
     ``e`` edits touch ``RUN * e`` runs at most, so of the ``RUN * e + 1`` first runs of
     either line, in an order common to all, one is untouched. Runs that occur once come
     first in that order and frequent ones last; only the others of these runs are ``keys``.
-    ``counts`` has the number of words in each of ``GROUPS`` groups, ``own`` the first place of the line.
+    ``counts`` has the number of words in each of ``GROUPS`` groups. ``order`` has the ``rank`` of each ``hash``.
     """
     twice, often = _repeated_runs(docs, n_words)
 
@@ -220,8 +221,7 @@ def _likely_lines(docs: DataFrame, n_words: int) -> DataFrame:
             return (bits[at >> 3] >> (at & 7).astype(np.uint8)) & 1 == 1
 
         for batch, lines, line, hashes in _words(batches):
-            raw, offsets = text_bytes(batch.column("text"))
-            ids, tags = batch.column("doc_id").to_pylist(), batch.column("tag").to_pylist()
+            raw = text_bytes(batch.column("text"))[0]
             sizes = np.bincount(line, minlength=len(lines))
             at, runs = _runs(line, hashes, sizes)
             hit = has(twice, runs)
@@ -229,21 +229,19 @@ def _likely_lines(docs: DataFrame, n_words: int) -> DataFrame:
             at, runs, rows = at[hit], runs[hit], []
             for k in np.flatnonzero((wanted > 0) & (np.bincount(at, minlength=len(lines)) > 0)):
                 text = raw[lines[k] : lines[k + 1]].tobytes()
-                row = int(np.searchsorted(offsets, lines[k], "right")) - 1
-                place = ids[row], tags[row], int(k - np.searchsorted(lines, offsets[row]))
                 own = np.unique(runs[np.searchsorted(at, k) : np.searchsorted(at, k, "right")])
                 own = own[np.argsort(has(often, own), kind="stable")][: wanted[k]]
                 words = hashes[np.searchsorted(line, k) : np.searchsorted(line, k, "right")]
                 counts = np.minimum(np.bincount((words % np.uint64(GROUPS)).astype(np.int64), minlength=GROUPS), 255)
-                rows.append((_hash(text.split()), *place, int(sizes[k]), counts.astype(np.uint8).tobytes(), own.view(np.int64), text.rstrip(b"\n").decode()))
-            columns = list(zip(*rows)) or [[]] * 8
-            kinds = [pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int32(), pa.binary(), pa.list_(pa.int64()), pa.string()]
-            names = ["hash", "doc_id", "tag", "line", "size", "counts", "keys", "text"]
+                rows.append((_hash(text.split()), int(sizes[k]), counts.astype(np.uint8).tobytes(), own.view(np.int64), text.rstrip(b"\n").decode()))
+            columns = list(zip(*rows)) or [[]] * 5
+            kinds = [pa.int64(), pa.int32(), pa.binary(), pa.list_(pa.int64()), pa.string()]
+            names = ["hash", "size", "counts", "keys", "text"]
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds)], names)
 
-    schema = "hash long, doc_id long, tag int, line int, size int, counts binary, keys array<long>, text string"
-    first = F.min(F.struct(F.struct("doc_id", "tag", "line").alias("own"), "size", "counts", "keys", "text"))
-    return docs.mapInArrow(pick, schema).groupBy("hash").agg(first.alias("first")).select("hash", "first.*")
+    found = docs.mapInArrow(pick, "hash long, size int, counts binary, keys array<long>, text string")
+    first = found.groupBy("hash").agg(F.min(F.struct("size", "counts", "keys", "text")).alias("first"))
+    return first.join(order, "hash").select("rank", "first.*")
 
 
 def _close_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -252,53 +250,58 @@ def _close_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         found = [np.empty((2, 0), np.int64)]
         for tile in batch.column("tile"):
             rows = tile.values
-            columns = [rows.field(c).to_numpy(zero_copy_only=False) for c in ("document", "hash", "size", "open")]
+            columns = [rows.field(c).to_numpy(zero_copy_only=False) for c in ("rank", "size", "open")]
             order = np.argsort(columns[0], kind="stable")
-            document, hashes, sizes, still = (c[order] for c in columns)
+            ranks, sizes, still = (c[order] for c in columns)
             counts = np.frombuffer(b"".join(rows.field("counts").to_pylist()), np.uint8).reshape(-1, GROUPS)[order].astype(np.int16)
-            until = np.searchsorted(document, document, "right")
+            until = np.searchsorted(ranks, ranks)
             for k in np.flatnonzero(still):
                 most = np.minimum(sizes[: until[k]], sizes[k]) // SHARE
-                alike = np.flatnonzero((abs(sizes[: until[k]] - sizes[k]) <= most) & (hashes[: until[k]] != hashes[k]))
+                alike = np.flatnonzero(abs(sizes[: until[k]] - sizes[k]) <= most)
                 apart = counts[alike] - counts[k]
                 less = np.minimum(apart, 0).sum(1)
                 alike = alike[np.maximum(apart.sum(1) - less, -less) <= most[alike]]
-                found.append(np.stack([np.full(len(alike), hashes[k]), hashes[alike]]))
+                found.append(np.stack([np.full(len(alike), ranks[k]), ranks[alike]]))
         pairs = np.unique(np.concatenate(found, axis=1), axis=1)
-        yield pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1])], ["hash", "other"])
+        yield pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1])], ["rank", "other"])
 
 
 def _near_long_lines(docs: DataFrame, first: DataFrame) -> DataFrame:
     """Long lines that are near an earlier one, as ``doc_id``, ``tag`` and ``line``."""
     n_words = first.agg(F.sum("size")).first()[0] or 0
-    lines = _likely_lines(docs, n_words).checkpoint()
-    a = lines.select("hash", "own", F.col("text").alias("a"))
-    b = lines.select(F.col("hash").alias("other"), F.col("own").alias("earlier"), F.col("text").alias("b"))
-    verified = lambda pairs: pairs.join(a, "hash").join(b, "other").filter("earlier < own").filter(_verified("a", "b")).select("hash", "own").distinct()
+    # one number stands for a line and its place among all: far less to move than hashes and places
+    own = F.struct("doc_id", "tag", "line").alias("own")
+    order = first.filter(F.col("size") >= LONG).select("hash", own).orderBy("own")
+    order = settled(order.select("hash", "own", F.monotonically_increasing_id().alias("rank")), "line-order")
+    lines = settled(_likely_lines(docs, order.select("hash", "rank"), n_words), "likely-lines")
+
+    def verified(pairs: DataFrame) -> DataFrame:
+        """Lines near the other one of a pair. Texts of one side are fetched and stored before those of the other."""
+        a = settled(pairs.join(lines.select("rank", F.col("text").alias("a")), "rank"), "line-pairs")
+        b = lines.select(F.col("rank").alias("other"), F.col("text").alias("b"))
+        return settled(a.join(b, "other").filter(_verified("a", "b")).select("rank").distinct(), "near-lines")
 
     length = F.floor(F.log(1 + 1 / SHARE, "size")).cast("int").alias("length")
-    runs = lines.select("hash", "own", length, F.explode("keys").alias("key"))
-    leaders = runs.groupBy("key", "length").agg(F.min(F.struct("own", "hash")).alias("least"), F.count("*").alias("n")).checkpoint()
-    keys = leaders.groupBy("key").agg(F.min("least").alias("least"), F.sum("n").alias("n")).filter("n > 1")
-    keys = keys.select("key", "n", F.col("least.hash").alias("other")).checkpoint()
+    runs = lines.select("rank", length, F.explode("keys").alias("key"))
+    leaders = settled(runs.groupBy("key", "length").agg(F.min("rank").alias("other"), F.count("*").alias("n")), "run-leaders")
+    keys = leaders.groupBy("key").agg(F.min("other").alias("other"), F.sum("n").alias("n")).filter("n > 1")
     # most copies are near the first line of like length with most of their runs; only the others are compared with all
-    leaders = leaders.filter("n > 1").select("key", "length", F.col("least.hash").alias("other"))
-    votes = runs.join(leaders, ["key", "length"]).filter("other != hash").groupBy("hash", "other").agg(F.count("*").alias("votes"))
-    gone = verified(votes.groupBy("hash").agg(F.max_by("other", "votes").alias("other"))).checkpoint()
+    leaders = leaders.filter("n > 1").select("key", "length", "other")
+    votes = runs.join(leaders, ["key", "length"]).filter("other < rank").groupBy("rank", "other").agg(F.count("*").alias("votes"))
+    gone = verified(settled(votes.groupBy("rank").agg(F.max_by("other", "votes").alias("other")), "line-votes"))
     # a line is open under a run if an earlier one has the run as well
-    later = runs.join(keys, "key").filter("other != hash").join(gone, "hash", "left_anti").select("hash", "key", F.lit(True).alias("open"))
-    later = later.checkpoint()
-    wanted = later.select("key").distinct().join(keys, "key").select("key", "n")
-    document = F.coalesce("own.doc_id", F.lit(-(1 << 63))).alias("document")
-    members = runs.join(wanted, "key").join(later, ["key", "hash"], "left").select("key", "n", "hash", F.coalesce("open", F.lit(False)).alias("open"))
-    members = members.join(lines.select("hash", document, "size", "counts"), "hash")
+    later = runs.join(keys, "key").filter("other < rank").join(gone, "rank", "left_anti").select("rank", "key", "n", F.lit(True).alias("open"))
+    later = settled(later, "open-lines")
+    wanted = later.select("key", "n").distinct()
+    members = runs.join(wanted, "key").join(later.drop("n"), ["key", "rank"], "left").select("key", "n", "rank", F.coalesce("open", F.lit(False)).alias("open"))
+    members = members.join(lines.select("rank", "size", "counts"), "rank")
     # the lines of a frequent run are dealt out in parts, and each pair of parts is a tile of its own
     parts = F.ceil(F.col("n") / TILE).cast("int")
-    member = F.struct("document", "hash", "size", "open", "counts").alias("member")
-    dealt = members.select("key", member, F.pmod("hash", parts).cast("int").alias("part"), F.explode(F.sequence(F.lit(0), parts - 1)).alias("k"))
+    member = F.struct("rank", "size", "open", "counts").alias("member")
+    dealt = members.select("key", member, F.pmod(F.xxhash64("rank"), parts).cast("int").alias("part"), F.explode(F.sequence(F.lit(0), parts - 1)).alias("k"))
     tiles = dealt.groupBy("key", F.least("part", "k").alias("x"), F.greatest("part", "k").alias("y")).agg(F.collect_list("member").alias("tile"))
-    pairs = tiles.select("tile").mapInArrow(_close_counts, "hash long, other long").distinct()
-    return gone.unionByName(verified(pairs)).select("own.*")
+    pairs = settled(tiles.select("tile").mapInArrow(_close_counts, "rank long, other long").distinct(), "close-lines")
+    return order.join(gone.unionByName(verified(pairs)), "rank", "left_semi").select("own.*")
 
 
 def first_lines(docs: DataFrame) -> DataFrame:
@@ -308,16 +311,20 @@ def first_lines(docs: DataFrame) -> DataFrame:
     most one word edit for every ``SHARE`` words of the shorter line. An earlier
     line counts even if it goes itself.
     """
-    docs = identified(docs)
+    with short_lived_shuffles(docs.sparkSession):
+        return _first_lines(identified(docs))
+
+
+def _first_lines(docs: DataFrame) -> DataFrame:
     place = F.struct("doc_id", "tag", "line", "size", "halves", "text")
     lines = docs.mapInArrow(_describe, "doc_id long, tag int, line int, hash long, size int, halves array<long>, text string")
-    first = lines.groupBy("hash").agg(F.min(place).alias("at")).select("hash", "at.*").checkpoint()
+    first = settled(lines.groupBy("hash").agg(F.min(place).alias("at")).select("hash", "at.*"), "first-lines")
     # lines none of whose halves occurs elsewhere have no near line, and need no variants
     halves = first.select("hash", F.explode("halves").alias("half"))
     shared = halves.groupBy("half").agg(F.count("*").alias("n"), F.min("hash").alias("hash"))
     alone = shared.filter("n = 1").groupBy("hash").agg(F.count("*").alias("n")).filter("n = 4")
     near = first.filter(F.size("halves") > 0).join(alone, "hash", "left_anti")
-    texts = near.select("doc_id", "tag", "line", "text").checkpoint()
+    texts = settled(near.select("doc_id", "tag", "line", "text"), "short-lines")
     own = F.struct("doc_id", "tag", "line").alias("own")
     keyed = lambda column, role: F.transform(column, lambda k: F.struct(F.lit(role).alias("role"), k.alias("key")))
 
@@ -336,7 +343,7 @@ def first_lines(docs: DataFrame) -> DataFrame:
     a = texts.select(own, F.col("text").alias("a"))
     b = texts.select(F.struct("doc_id", "tag", "line").alias("other"), F.col("text").alias("b"))
     gone = pairs.join(a, "own").join(b, "other").filter(_verified("a", "b")).select("own.*")
-    gone = gone.unionByName(_near_long_lines(docs, first)).distinct()
+    gone = settled(gone.distinct(), "near-short-lines").unionByName(_near_long_lines(docs, first))
     same = same_document(first, gone) & (first["line"] == gone["line"])
     return first.join(gone, same, "left_anti").select("doc_id", "tag", "line")
 
