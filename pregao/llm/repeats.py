@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pregao.llm.corpus import bitmap, documents, slices, text_bytes
+from pregao.session import settled, short_lived_shuffles
 
 #: Bytes of a passage that count as repeated.
 LENGTH = 200
@@ -190,9 +191,14 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     removed runs) and ``kept``, the remaining bytes. Passages never cross
     documents; null texts are empty. Repeated rows repeat each other.
     """
-    texts = _told_apart(docs)
+    with short_lived_shuffles(docs.sparkSession):
+        return _remove_repeats(_told_apart(docs), length)
+
+
+def _remove_repeats(texts: DataFrame, length: int) -> DataFrame:
+    # the lists of starts are small; storing them lets the shuffles of each step go before the next
     names = texts.mapInArrow(_shared(length), "id long, tag int, start int, name long").withColumn("copies", F.lit(1))
-    known = texts.join(_unrepeated(names, "once"), ["id", "tag"], "left")
+    known = texts.join(settled(_unrepeated(names, "once"), "unrepeated-ranges"), ["id", "tag"], "left")
     phrases = known.mapInArrow(_phrases(length), "id long, tag int, start int, name long, whole long")
     # equal ranges need one spokesman, and none if all ranges with this shared part are equal
     classes = phrases.groupBy("name", "whole").agg(F.max(F.struct("id", "tag", "start")).alias("at"), (F.count("*") > 1).alias("again"))
@@ -201,8 +207,8 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     mixed = spoken.groupBy("id", "tag").agg(
         F.collect_list(F.when(~F.col("again"), F.col("start"))).alias("alone"), F.collect_list(F.when(F.col("again"), F.col("start"))).alias("copied")
     )
-    passages = texts.join(mixed, ["id", "tag"]).mapInArrow(_passages(length), "id long, tag int, start int, name long, copies int")
-    return known.join(_unrepeated(passages, "single"), ["id", "tag"], "left").mapInArrow(
+    passages = texts.join(settled(mixed, "mixed-ranges"), ["id", "tag"]).mapInArrow(_passages(length), "id long, tag int, start int, name long, copies int")
+    return known.join(settled(_unrepeated(passages, "single"), "unrepeated-passages"), ["id", "tag"], "left").mapInArrow(
         _removal(length), "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"
     )
 

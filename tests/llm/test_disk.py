@@ -5,7 +5,7 @@ import time
 
 import pytest
 
-from pregao.llm import lines
+from pregao.llm import lines, repeats
 
 
 def _shuffles(spark):
@@ -13,7 +13,7 @@ def _shuffles(spark):
     return set(re.findall(r"shuffle_\d+", files.mkString(" ")))
 
 
-@pytest.mark.parametrize("operator", [lines.first_lines])
+@pytest.mark.parametrize("operator", [lines.first_lines, repeats.remove_repeats])
 def test_finished_steps_leave_no_shuffle_files(spark, operator):
     # Made-up lines, some of them near copies.
     text = "\n".join(f"the {k % 7} quick brown foxes jump over {k // 7} lazy dogs near the river bank" for k in range(50))
