@@ -1,8 +1,10 @@
 """Half-written days, files of unlike shape, and bodies that are not quite JSON."""
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from pregao.functions import json_text
 from pregao.functions.json_text import parse_strict
 from pregao.plans import publish
 from pregao.sources.raw import read_raw, read_raw_widened, write_raw
@@ -57,3 +59,15 @@ def test_bodies_that_are_not_json(body):
 def test_numbers_keep_their_text():
     assert parse_strict('{"a": [0.0005, 12345678.5, 1.50, 1e3, 7], "b": null}')[1] == {"a": ["0.0005", "12345678.5", "1.50", "1e3", "7"], "b": None}
     assert parse_strict("[]") == (True, [])
+
+
+def test_bodies_are_parsed_in_pieces(spark):
+    # Made-up responses of 10,000 characters and more.
+    body = '{"header": {"date": "%s"}, "results": [{"cod": "AAAA3"}, null]}'
+    bodies = [body % (str(k) + "x" * 10_000) for k in range(300)] + [None, "{"]
+    pieces = list(json_text._response.func(iter([pa.array(bodies)])))
+    assert len(pieces) > 2 and max(map(len, pieces)) <= 100
+    assert [x for p in pieces for x in p.to_pylist()] == pa.array(map(json_text.parse_response, bodies), json_text._RESPONSE).to_pylist()
+    rows = spark.createDataFrame([(k, b) for k, b in enumerate(bodies)], "id int, body string").coalesce(1)
+    got = rows.select("id", json_text.response("body").getField("header").getItem("date").alias("date")).collect()
+    assert all((r["date"] or "").rstrip("x") == (str(r["id"]) if r["id"] < 300 else "") for r in got) and len(got) == 302
