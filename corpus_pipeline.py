@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pregao.llm import byte_bpe, decontamination, language, lines, simhash
-from pregao.session import load_table, scratch_path
+from pregao.session import load_table, scratch_path, small_batches
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,6 +58,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs, folder = load_table(spark, sf_dir, "documents"), scratch_path(spark, "corpus")
     for number, (name, stage) in enumerate(STAGES):
         path = f"{folder}/{number}-{name}"
-        stage(spark, docs, sf_dir).write.parquet(path)
+        with small_batches(spark):
+            stage(spark, docs, sf_dir).write.parquet(path)
         docs = spark.read.parquet(path)
     return docs

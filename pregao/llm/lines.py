@@ -10,7 +10,7 @@ by ``doc_id``, then position.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -54,16 +54,16 @@ def _half_keys(words: list[bytes]) -> list[int]:
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A row for each line that has a word, with the text of those that are compared by variants."""
     kinds = [pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.int32(), pa.list_(pa.int64()), pa.string()]
-    for batch in slices(batches, "text"):
-        rows = []
+    for batch, _, owners, hashes in _words(batches):
+        rows, marks = [], _marks(owners, hashes)[np.diff(owners, prepend=-1) > 0]
         for doc_id, tag, text in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "tag", "text"))):
             for number, line in enumerate(text.encode().split(b"\n")):
                 if words := line.split():
                     short = SHARE <= len(words) <= LONG
                     rows.append((doc_id, tag, number, _hash(words), len(words), _half_keys(words) if short else [], line.decode() if short else None))
         columns = list(zip(*rows)) or [[]] * 7
-        names = ["doc_id", "tag", "line", "hash", "size", "halves", "text"]
-        yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names)
+        names = ["doc_id", "tag", "line", "hash", "size", "halves", "text", "mark"]
+        yield pa.RecordBatch.from_arrays([*(pa.array(c, k) for c, k in zip(columns, kinds)), pa.array(marks)], names)
 
 
 def _variants(batches: Iterator[pa.RecordBatch], shared: np.ndarray | None = None) -> Iterator[pa.RecordBatch]:
@@ -150,6 +150,51 @@ def _mixed(hashes: np.ndarray) -> np.ndarray:
     return hashes ^ (hashes >> np.uint64(29))
 
 
+def _marks(line: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """For each word a number below ``FILTER`` that follows from all words of its line, the same for equal lines."""
+    begins = np.flatnonzero(np.diff(line, prepend=-1))
+    if not len(begins):
+        return np.empty(0, np.int64)
+    sizes = np.diff(begins, append=len(line))
+    place = (np.arange(len(line)) - np.repeat(begins, sizes)).astype(np.uint64)
+    sums = np.add.reduceat(_mixed(hashes + place * _STEP), begins)
+    return np.repeat((_mixed(sums) >> np.uint64(65 - FILTER.bit_length())).astype(np.int64), sizes)
+
+
+def _has(bits: np.ndarray, places: np.ndarray) -> np.ndarray:
+    return (bits[places >> 3] >> (places & 7).astype(np.uint8)) & 1 == 1
+
+
+def _once(docs: DataFrame, first: DataFrame) -> Callable[[Callable, str], DataFrame]:
+    """A way to map a function over the words of all long lines that takes each distinct line once.
+
+    Lines without an equal one are read where they stand. Of the others, found
+    by a bitmap of their marks, one copy each is stored.
+    """
+    several = first.filter((F.col("size") >= LONG) & (F.col("n") > 1)).select(F.col("mark").alias("hash"))
+    copied = np.frombuffer(bitmap(several, FILTER), np.uint8)
+
+    def copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, lines, line, hashes in _words(batches):
+            raw = text_bytes(batch.column("text"))[0]
+            wanted = np.unique(line[_has(copied, _marks(line, hashes))])
+            texts = [raw[lines[k] : lines[k + 1]].tobytes().strip() for k in wanted[np.bincount(line, minlength=len(lines))[wanted] >= LONG]]
+            found = {_hash(text.split()): text.decode() for text in texts}
+            yield pa.RecordBatch.from_arrays([pa.array(found.keys(), pa.int64()), pa.array(found.values(), pa.string())], ["hash", "text"])
+
+    def alone(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for batch, lines, line, hashes in _words(batches):
+            stay = ~_has(copied, _marks(line, hashes))
+            yield batch, lines, line[stay], hashes[stay]
+
+    stored = settled(docs.mapInArrow(copies, "hash long, text string").groupBy("hash").agg(F.min("text").alias("text")), "copied-lines")
+
+    def over(function: Callable, schema: str) -> DataFrame:
+        return docs.mapInArrow(lambda b: function(alone(b)), schema).unionByName(stored.mapInArrow(lambda b: function(_words(b)), schema))
+
+    return over
+
+
 def _runs(line: np.ndarray, hashes: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Line and hash of each run of ``RUN`` words in the long lines."""
     count = max(len(hashes) - RUN + 1, 0)
@@ -160,8 +205,8 @@ def _runs(line: np.ndarray, hashes: np.ndarray, sizes: np.ndarray) -> tuple[np.n
     return line[:count][inside], mixed[inside]
 
 
-def _repeated_runs(docs: DataFrame, n_words: int) -> tuple[np.ndarray, np.ndarray]:
-    """Bitmaps of the runs that occur at least twice, and of those that occur ``OFTEN`` times.
+def _repeated_runs(over: Callable, n_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """Bitmaps of the runs that distinct lines have at least twice, and of those that they have ``OFTEN`` times.
 
     Tasks send their runs as sorted numbers, of which only the differences are
     stored. The numbers are split into ranges of about ``RANGE`` each.
@@ -169,7 +214,7 @@ def _repeated_runs(docs: DataFrame, n_words: int) -> tuple[np.ndarray, np.ndarra
     bits = min(max(n_words // RANGE, 1).bit_length(), 20)
     width = FILTER.bit_length() - 1 - bits
 
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def send(words: Iterator[tuple]) -> Iterator[pa.RecordBatch]:
         def packed(held: list[np.ndarray]) -> pa.RecordBatch:
             runs = np.sort(np.concatenate(held))
             ends = np.searchsorted(runs >> np.uint64(64 - bits), np.arange(1 << bits, dtype=np.uint64), "right")
@@ -181,7 +226,7 @@ def _repeated_runs(docs: DataFrame, n_words: int) -> tuple[np.ndarray, np.ndarra
             return pa.RecordBatch.from_arrays([pa.array(parts, pa.int32()), pa.array(steps, pa.binary())], ["part", "steps"])
 
         held, size = [], 0
-        for _, lines, line, hashes in _words(batches):
+        for _, lines, line, hashes in words:
             held.append(_runs(line, hashes, np.bincount(line, minlength=len(lines)))[1])
             size += len(held[-1])
             if size > 2 * RANGE:
@@ -199,13 +244,13 @@ def _repeated_runs(docs: DataFrame, n_words: int) -> tuple[np.ndarray, np.ndarra
             found.append([np.packbits(flags, bitorder="little").tobytes()])
         return pa.table({"part": table["part"][:1], "twice": pa.array(found[0], pa.binary()), "often": pa.array(found[1], pa.binary())})
 
-    sent = docs.mapInArrow(send, "part int, steps binary")
+    sent = over(send, "part int, steps binary")
     parts = {r["part"]: r for r in sent.groupBy("part").applyInArrow(count, "part int, twice binary, often binary").collect()}
     none = {"twice": bytes(1 << width >> 3), "often": bytes(1 << width >> 3)}
     return tuple(np.frombuffer(b"".join(bytes(parts.get(k, none)[c]) for k in range(1 << bits)), np.uint8) for c in ("twice", "often"))
 
 
-def _likely_lines(docs: DataFrame, order: DataFrame, n_words: int) -> DataFrame:
+def _likely_lines(over: Callable, order: DataFrame, n_words: int) -> DataFrame:
     """Long lines that may have a near line: ``rank``, ``size``, ``counts``, ``keys`` and ``text``.
 
     ``e`` edits touch ``RUN * e`` runs at most, so of the ``RUN * e + 1`` first runs of
@@ -213,14 +258,11 @@ def _likely_lines(docs: DataFrame, order: DataFrame, n_words: int) -> DataFrame:
     first in that order and frequent ones last; only the others of these runs are ``keys``.
     ``counts`` has the number of words in each of ``GROUPS`` groups. ``order`` has the ``rank`` of each ``hash``.
     """
-    twice, often = _repeated_runs(docs, n_words)
+    twice, often = _repeated_runs(over, n_words)
 
-    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def has(bits: np.ndarray, runs: np.ndarray) -> np.ndarray:
-            at = (runs >> np.uint64(65 - FILTER.bit_length())).astype(np.int64)
-            return (bits[at >> 3] >> (at & 7).astype(np.uint8)) & 1 == 1
-
-        for batch, lines, line, hashes in _words(batches):
+    def pick(words: Iterator[tuple]) -> Iterator[pa.RecordBatch]:
+        has = lambda bits, runs: _has(bits, (runs >> np.uint64(65 - FILTER.bit_length())).astype(np.int64))
+        for batch, lines, line, hashes in words:
             raw = text_bytes(batch.column("text"))[0]
             sizes = np.bincount(line, minlength=len(lines))
             at, runs = _runs(line, hashes, sizes)
@@ -231,17 +273,16 @@ def _likely_lines(docs: DataFrame, order: DataFrame, n_words: int) -> DataFrame:
                 text = raw[lines[k] : lines[k + 1]].tobytes()
                 own = np.unique(runs[np.searchsorted(at, k) : np.searchsorted(at, k, "right")])
                 own = own[np.argsort(has(often, own), kind="stable")][: wanted[k]]
-                words = hashes[np.searchsorted(line, k) : np.searchsorted(line, k, "right")]
-                counts = np.minimum(np.bincount((words % np.uint64(GROUPS)).astype(np.int64), minlength=GROUPS), 255)
+                own_words = hashes[np.searchsorted(line, k) : np.searchsorted(line, k, "right")]
+                counts = np.minimum(np.bincount((own_words % np.uint64(GROUPS)).astype(np.int64), minlength=GROUPS), 255)
                 rows.append((_hash(text.split()), int(sizes[k]), counts.astype(np.uint8).tobytes(), own.view(np.int64), text.rstrip(b"\n").decode()))
             columns = list(zip(*rows)) or [[]] * 5
             kinds = [pa.int64(), pa.int32(), pa.binary(), pa.list_(pa.int64()), pa.string()]
             names = ["hash", "size", "counts", "keys", "text"]
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds)], names)
 
-    found = docs.mapInArrow(pick, "hash long, size int, counts binary, keys array<long>, text string")
-    first = found.groupBy("hash").agg(F.min(F.struct("size", "counts", "keys", "text")).alias("first"))
-    return first.join(order, "hash").select("rank", "first.*")
+    found = over(pick, "hash long, size int, counts binary, keys array<long>, text string")
+    return found.join(order, "hash").drop("hash")
 
 
 def _close_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -273,7 +314,7 @@ def _near_long_lines(docs: DataFrame, first: DataFrame) -> DataFrame:
     own = F.struct("doc_id", "tag", "line").alias("own")
     order = first.filter(F.col("size") >= LONG).select("hash", own).orderBy("own")
     order = settled(order.select("hash", "own", F.monotonically_increasing_id().alias("rank")), "line-order")
-    lines = settled(_likely_lines(docs, order.select("hash", "rank"), n_words), "likely-lines")
+    lines = settled(_likely_lines(_once(docs, first), order.select("hash", "rank"), n_words), "likely-lines")
 
     def verified(pairs: DataFrame) -> DataFrame:
         """Lines near the other one of a pair. Texts of one side are fetched and stored before those of the other."""
@@ -284,16 +325,20 @@ def _near_long_lines(docs: DataFrame, first: DataFrame) -> DataFrame:
     length = F.floor(F.log(1 + 1 / SHARE, "size")).cast("int").alias("length")
     runs = lines.select("rank", length, F.explode("keys").alias("key"))
     leaders = settled(runs.groupBy("key", "length").agg(F.min("rank").alias("other"), F.count("*").alias("n")), "run-leaders")
-    keys = leaders.groupBy("key").agg(F.min("other").alias("other"), F.sum("n").alias("n")).filter("n > 1")
+    # lengths grow by a fifth each, so near lines have the same or the next one, and a run has few of them
+    keys = leaders.groupBy("key").agg(F.collect_list(F.struct("length", "other")).alias("firsts"), F.sum("n").alias("n")).filter("n > 1")
     # most copies are near the first line of like length with most of their runs; only the others are compared with all
     leaders = leaders.filter("n > 1").select("key", "length", "other")
     votes = runs.join(leaders, ["key", "length"]).filter("other < rank").groupBy("rank", "other").agg(F.count("*").alias("votes"))
     gone = verified(settled(votes.groupBy("rank").agg(F.max_by("other", "votes").alias("other")), "line-votes"))
-    # a line is open under a run if an earlier one has the run as well
-    later = runs.join(keys, "key").filter("other < rank").join(gone, "rank", "left_anti").select("rank", "key", "n", F.lit(True).alias("open"))
+    # a line is open under a run if an earlier one of about its length has the run as well
+    earlier = F.exists("firsts", lambda x: (F.abs(x["length"] - F.col("length")) <= 1) & (x["other"] < F.col("rank")))
+    later = runs.join(keys, "key").filter(earlier).join(gone, "rank", "left_anti").select("rank", "key", "length", "n", F.lit(True).alias("open"))
     later = settled(later, "open-lines")
-    wanted = later.select("key", "n").distinct()
-    members = runs.join(wanted, "key").join(later.drop("n"), ["key", "rank"], "left").select("key", "n", "rank", F.coalesce("open", F.lit(False)).alias("open"))
+    around = F.explode(F.sequence(F.col("length") - 1, F.col("length") + 1)).alias("length")
+    wanted = later.select("key", "length", "n").distinct().select("key", "n", around).distinct()
+    members = runs.join(wanted, ["key", "length"]).join(later.select("key", "rank", "open"), ["key", "rank"], "left")
+    members = members.select("key", "n", "rank", F.coalesce("open", F.lit(False)).alias("open"))
     members = members.join(lines.select("rank", "size", "counts"), "rank")
     # the lines of a frequent run are dealt out in parts, and each pair of parts is a tile of its own
     parts = F.ceil(F.col("n") / TILE).cast("int")
@@ -316,9 +361,9 @@ def first_lines(docs: DataFrame) -> DataFrame:
 
 
 def _first_lines(docs: DataFrame) -> DataFrame:
-    place = F.struct("doc_id", "tag", "line", "size", "halves", "text")
-    lines = docs.mapInArrow(_describe, "doc_id long, tag int, line int, hash long, size int, halves array<long>, text string")
-    first = settled(lines.groupBy("hash").agg(F.min(place).alias("at")).select("hash", "at.*"), "first-lines")
+    place = F.struct("doc_id", "tag", "line", "size", "halves", "text", "mark")
+    lines = docs.mapInArrow(_describe, "doc_id long, tag int, line int, hash long, size int, halves array<long>, text string, mark long")
+    first = settled(lines.groupBy("hash").agg(F.min(place).alias("at"), F.count("*").alias("n")).select("hash", "at.*", "n"), "first-lines")
     # lines none of whose halves occurs elsewhere have no near line, and need no variants
     halves = first.select("hash", F.explode("halves").alias("half"))
     shared = halves.groupBy("half").agg(F.count("*").alias("n"), F.min("hash").alias("hash"))
