@@ -12,6 +12,7 @@ from __future__ import annotations
 import base64
 import functools
 import os
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -95,18 +96,20 @@ def pieces(text: str, size: int = PIECE) -> Iterator[str]:
         yield text[begin:]
 
 
-def matches_to_ids(tokenizer, texts: list[str], known: dict[str, list[int]]) -> list[list[int]]:
+def matches_to_ids(tokenizer, texts: list[str], known: dict[str, bytes]) -> list[list[int]]:
     """Token ids of each text; every distinct match of the split pattern is encoded once.
 
-    ``known`` keeps the ids of matches from call to call and starts anew when
-    it holds ``KEPT_MATCHES``, so that memory stays bounded.
+    ``known`` keeps the ids of matches from call to call, four bytes each, and
+    starts anew when it holds ``KEPT_MATCHES``, so that memory stays bounded.
     """
     if len(known) > KEPT_MATCHES:
         known.clear()
     split = [regex.findall(SPLIT_PATTERN, t) for t in texts]
     new = list(set().union(*split).difference(known))
-    known.update(zip(new, [e.ids for e in tokenizer.encode_batch_fast(new, add_special_tokens=False)]))
-    return [[i for match in matches for i in known[match]] for matches in split]
+    for at in range(0, len(new), 1000):
+        some = new[at : at + 1000]
+        known.update(zip(some, [array("i", e.ids).tobytes() for e in tokenizer.encode_batch_fast(some, add_special_tokens=False)]))
+    return [array("i", b"".join(map(known.__getitem__, matches))).tolist() for matches in split]
 
 
 def encode(text: Column, path: str | None = None) -> Column:
@@ -155,12 +158,12 @@ def decode(ids: Column, path: str | None = None) -> Column:
 
     @F.arrow_udf("binary")
     def joined(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        back = {c: b for b, c in enumerate(byte_characters())}
-        words = vocabulary(path)
-        table: list[bytes | None] = [None] * (max(words.values()) + 1)
-        for word, i in words.items():
-            table[i] = bytes([back[c] for c in word])
+        ranks = read_ranks(path)
+        table: list[bytes | None] = [None] * (max(ranks.values()) + 1)
+        for token, i in ranks.items():
+            table[i] = token
         tokens = pa.array(table, pa.large_binary())
+        del ranks, table
         for rows in batches:
             rows = rows.fill_null([]) if rows.null_count else rows
             found = tokens.take(rows.flatten())
